@@ -128,3 +128,24 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = ranged.join(carry, ["_part", *keys], "left")
     result = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
     return joined.withColumn(name, result).drop("_part", "_lag", "_rn", "_carry")
+
+
+def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos") -> DataFrame:
+    """Every row's 0-based position in one total order over the whole frame, computed without a single-task sort.
+
+    Range partitioning puts contiguous slices of the order in consecutive partitions; a row number inside each
+    partition plus the row count of all earlier partitions gives the global position.  The per-partition count
+    table has one row per partition, so it is broadcast.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    joined = ranged.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(name, F.col("_offset") + F.col("_rn")).drop("_part", "_rn", "_offset")

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas, workspace
+from ledgerlens.operators import encoding, evaluation, lof, pca, sampling, scaling
+from ledgerlens.operators import features as FX
 from ledgerlens.operators import transfers as T
 from ledgerlens.operators import wallets as W
-from ledgerlens.plans import ingest, profiles
+from ledgerlens.plans import detection, ingest, profiles, workflow
 from ledgerlens.sources import labelled, raw, tables
+from ledgerlens.streaming import feeds, incremental
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -212,3 +215,278 @@ def refresh_wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.refresh_wallet_profiles(
         spark, transfers_table, f"{database}.{tables.PROFILES_TABLE}", f"{root}/{tables.PROFILES_TABLE}"
     )
+
+
+# ---- features ----------------------------------------------------------------------------------------------
+
+
+
+def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FX.epoch_seconds(kept(spark, data_dir))
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FX.encode_features(kept(spark, data_dir))
+
+
+def enrich_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    transfers = kept(spark, data_dir)
+    return FX.enrich_sender(transfers, W.wallet_profiles(transfers))
+
+
+def enrich_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    transfers = kept(spark, data_dir)
+    return FX.enrich_receiver(transfers, W.wallet_profiles(transfers))
+
+
+def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = kept(spark, data_dir).select("transaction_id", *schemas.TRANSFER_NUMERIC)
+    return scaling.robust_scale(frame, schemas.TRANSFER_NUMERIC, by=None, exact=False)
+
+
+def robust_scale_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = kept(spark, data_dir).select("transaction_id", *schemas.TRANSFER_NUMERIC)
+    return scaling.robust_scale(frame, schemas.TRANSFER_NUMERIC, by=None, exact=True)
+
+
+def robust_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    seconds = scaling.with_epoch_seconds(kept(spark, data_dir), ["block_timestamp"])
+    return scaling.fit_robust_scaler(seconds, FX.TRANSFER_SCALED[1:] + ["block_timestamp"], "network_name", exact=True)
+
+
+def scale_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = FX.epoch_seconds(kept(spark, data_dir))
+    return scaling.robust_scale(frame, ["block_timestamp"], by=None)
+
+
+def scale_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FX.scale_transfers(kept(spark, data_dir)).select(
+        "transaction_id", "network_name", *FX.TRANSFER_SCALED
+    )
+
+
+def scale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FX.scale_profiles(W.wallet_profiles(kept(spark, data_dir))).select(*schemas.PROFILE_COLUMNS)
+
+
+def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.frequency_index(kept(spark, data_dir), "sender_address", "sender_index")
+
+
+def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.ordinal_codes(kept(spark, data_dir), "receiver_address", "receiver_code")
+
+
+def _profiles_once(spark: SparkSession, transfers: DataFrame) -> DataFrame:
+    """Profiles materialised in the shared checkpoint folder, since both enrichment joins read them."""
+    workspace.ensure_checkpoint_dir(spark)
+    return W.wallet_profiles(transfers).checkpoint()
+
+
+def features_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of the kept transfers with transaction_id first."""
+    transfers = kept(spark, data_dir)
+    return FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id"])
+
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features_with_id(spark, data_dir).drop("transaction_id")
+
+
+def labelled_features_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled feature rows (own profiles, own quartiles) with transaction_id first and label last."""
+    transfers = complete_labelled(spark, data_dir)
+    out = FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id", "label"])
+    return out.select("transaction_id", *schemas.FEATURE_COLUMNS, "label")
+
+
+def build_labelled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_features_with_id(spark, data_dir).drop("transaction_id")
+
+
+# ---- exploration -------------------------------------------------------------------------------------------
+
+
+def training_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return sampling.keyed_sample(kept(spark, data_dir), 0.05, seed)
+
+
+def latest_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.latest_per_network(kept(spark, data_dir))
+
+
+def _pca(spark: SparkSession, data_dir: str):
+    workspace.ensure_checkpoint_dir(spark)
+    inputs = pca.pca_inputs(sampling.latest_per_network(kept(spark, data_dir))).checkpoint()
+    return inputs, pca.fit_pca(inputs)
+
+
+def compare_networks_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, model = _pca(spark, data_dir)
+    return pca.project(inputs, model)
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _pca(spark, data_dir)
+    return pca.loadings(spark, model)
+
+
+# ---- detection ---------------------------------------------------------------------------------------------
+
+
+def _labelled_model(spark: SparkSession, data_dir: str):
+    rows = labelled_features_with_id(spark, data_dir)
+    return rows, lof.fit_lof(spark, rows, detection.NEIGHBOURS, detection.CONTAMINATION)
+
+
+def lof_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _labelled_model(spark, data_dir)
+    return lof.fit_summary(model)
+
+
+def lof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _labelled_model(spark, data_dir)
+    eth_rows = features_with_id(spark, data_dir).where(~F.col("network_name"))
+    return lof.score_lof(spark, eth_rows, model)
+
+
+def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model = _labelled_model(spark, data_dir)
+    return detection.predictions(lof.fit_summary(model), rows)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(spark, _labelled_predictions(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(_labelled_predictions(spark, data_dir))
+
+
+def evaluate_lof_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    report, confusion = detection.evaluate_detector(
+        spark, features_with_id(spark, data_dir), labelled_features_with_id(spark, data_dir)
+    )
+    detection.log_confusion(confusion)
+    return report
+
+
+def flag_anomalous_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detection.flag_anomalies(
+        spark, features_with_id(spark, data_dir), workspace.fresh_folder(spark, "anomaly-scores")
+    )
+
+
+# ---- feeds and streams -------------------------------------------------------------------------------------
+
+
+def eth_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.eth_feed_rows(spark.read.parquet(table_path(data_dir, "eth_block_polls")))
+
+
+def btc_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.btc_feed_rows(spark.read.parquet(table_path(data_dir, "btc_mempool_polls")))
+
+
+POLL_SCHEMA = "poll_id bigint, fetched_at timestamp, body string"
+
+
+def eth_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace.fresh_folder(spark, "eth-feed")
+    feeds.stream_feed_to_parquet(
+        spark, f"{data_dir.rstrip('/')}/eth_block_polls*.parquet", POLL_SCHEMA, feeds.eth_feed_rows,
+        f"{root}/rows", f"{root}/checkpoint",
+    )
+    return spark.read.schema(schemas.ETH_FEED_ROW_SCHEMA).parquet(f"{root}/rows")
+
+
+def feed_codec_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.codec_sizes(
+        spark,
+        {"bitcoin": btc_feed_rows(spark, data_dir), "ethereum": eth_feed_rows(spark, data_dir)},
+        workspace.fresh_folder(spark, "codec-sizes"),
+    )
+
+
+def _stream_into_new_table(spark: SparkSession, glob: str, raw_schema, to_transfers) -> DataFrame:
+    database, root = fresh_database(spark, "stream")
+    table = f"{database}.{tables.TRANSFERS_TABLE}"
+    tables.create_table(spark, table, schemas.TRANSFER_SCHEMA, f"{root}/{tables.TRANSFERS_TABLE}")
+    return incremental.stream_transfers(spark, glob, raw_schema, to_transfers, table, f"{root}/checkpoint")
+
+
+def stream_eth_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    glob = f"{data_dir.rstrip('/')}/eth_transactions*.parquet"
+    return _stream_into_new_table(spark, glob, schemas.ETH_MERGED_SCHEMA, T.eth_transfers)
+
+
+def stream_btc_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    glob = f"{data_dir.rstrip('/')}/btc_transactions*.parquet"
+    return _stream_into_new_table(spark, glob, schemas.BTC_RAW_SCHEMA, T.btc_transfers)
+
+
+# ---- stage tables and sinks --------------------------------------------------------------------------------
+
+
+def create_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    database, root = fresh_database(spark, "stage")
+    tables.create_stage_tables(spark, database, root)
+    return tables.create_stage_tables(spark, database, root)
+
+
+def _ingested_table(spark: SparkSession, data_dir: str, prefix: str) -> tuple[str, str]:
+    database, root = fresh_database(spark, prefix)
+    start, end = date_span(spark, data_dir)
+    table = f"{database}.{tables.TRANSFERS_TABLE}"
+    ingest.ingest_transfers(spark, exports(data_dir), table, f"{root}/{tables.TRANSFERS_TABLE}", start, end, "all")
+    return table, root
+
+
+def scan_network_table(spark: SparkSession, data_dir: str, network_name: str = "bitcoin") -> DataFrame:
+    table, _ = _ingested_table(spark, data_dir, "scan")
+    return tables.scan_network_table(spark, table, network_name)
+
+
+def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = workspace.fresh_folder(spark, "sink-overwrite")
+    eth = complete(spark, data_dir, (schemas.NETWORK_ETHEREUM,))
+    tables.overwrite_parquet(complete(spark, data_dir, (schemas.NETWORK_BITCOIN,)), folder)
+    tables.overwrite_parquet(eth, folder)
+    tables.overwrite_parquet(eth.limit(0), folder)
+    return spark.read.schema(schemas.TRANSFER_SCHEMA).parquet(folder)
+
+
+def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = workspace.fresh_folder(spark, "sink-append")
+    eth = complete(spark, data_dir, (schemas.NETWORK_ETHEREUM,))
+    for frame in (eth, complete(spark, data_dir, (schemas.NETWORK_BITCOIN,)), eth):
+        tables.append_parquet(frame, folder)
+    return spark.read.schema(schemas.TRANSFER_SCHEMA).parquet(folder)
+
+
+def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    database, root = fresh_database(spark, "refresh")
+    table = f"{database}.{tables.PROFILES_TABLE}"
+    tables.create_table(spark, table, schemas.PROFILE_SCHEMA, f"{root}/{tables.PROFILES_TABLE}")
+    workspace.ensure_checkpoint_dir(spark)
+    every = W.wallet_profiles(kept(spark, data_dir)).checkpoint()
+    tables.replace_contents(spark, table, every.where(F.col("network_name") == schemas.NETWORK_BITCOIN))
+    tables.replace_contents(spark, table, every.where(F.col("network_name") == schemas.NETWORK_ETHEREUM))
+    return spark.table(table).select(*schemas.PROFILE_COLUMNS)
+
+
+def sink_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    database, root = fresh_database(spark, "insert")
+    table = f"{database}.{tables.TRANSFERS_TABLE}"
+    tables.create_table(spark, table, schemas.TRANSFER_SCHEMA, f"{root}/{tables.TRANSFERS_TABLE}")
+    source = complete(spark, data_dir, (schemas.NETWORK_ETHEREUM,))
+    early = source.where(F.col("block_timestamp") < F.lit("2024-11-15 00:00:00").cast("timestamp_ltz"))
+    tables.insert_new(spark, table, early)
+    tables.insert_new(spark, table, source)
+    return spark.table(table)
+
+
+def run_stage_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    database, root = fresh_database(spark, "workflow")
+    start, end = date_span(spark, data_dir)
+    return workflow.run_stage_workflow(spark, exports(data_dir), database, root, start, end)

@@ -20,4 +20,4 @@ def refresh_wallet_profiles(
     tables.create_table(spark, profiles_table, schemas.PROFILE_SCHEMA, profiles_root)
     profiles = wallets.wallet_profiles(spark.table(transfers_table), median)
     tables.replace_contents(spark, profiles_table, profiles)
-    return spark.table(profiles_table)
+    return spark.table(profiles_table).select(*schemas.PROFILE_COLUMNS)

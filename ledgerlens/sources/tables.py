@@ -26,6 +26,7 @@ STAGE_SCHEMAS = {
 }
 PARTITION_COLUMN = "network_name"
 COMPRESSION = "zstd"
+PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def _column_ddl(schema: T.StructType) -> str:
@@ -56,10 +57,20 @@ def create_table(
         return
     parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     bucketing = f" CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS" if bucket_by and buckets else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_column_ddl(schema)}) USING parquet "
-        f"OPTIONS ('compression' '{COMPRESSION}'){parts}{bucketing} LOCATION '{_version_folder(table_root)}'"
-    )
+    # Partitions are discovered from the table's folder rather than registered one by one in the catalog, so
+    # pointing the table at a new version folder swaps every partition at once.
+    previous = spark.conf.get(PARTITIONS_IN_CATALOG, None)
+    spark.conf.set(PARTITIONS_IN_CATALOG, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({_column_ddl(schema)}) USING parquet "
+            f"OPTIONS ('compression' '{COMPRESSION}'){parts}{bucketing} LOCATION '{_version_folder(table_root)}'"
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(PARTITIONS_IN_CATALOG)
+        else:
+            spark.conf.set(PARTITIONS_IN_CATALOG, previous)
 
 
 def create_stage_tables(

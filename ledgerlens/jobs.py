@@ -490,3 +490,8 @@ def run_stage_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     database, root = fresh_database(spark, "workflow")
     start, end = date_span(spark, data_dir)
     return workflow.run_stage_workflow(spark, exports(data_dir), database, root, start, end)
+
+
+def lof_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier factor of every feature row with approximate (LSH) neighbours, for tables too big for exact search."""
+    return lof.fit_lof_approx(spark, features_with_id(spark, data_dir))

@@ -47,13 +47,13 @@ def in_date_range(first: dt.date, last: dt.date, column: str = "date"):
 def read_eth(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Ethereum exports of either generation, as the current 22 columns plus receipt_root, bound by name."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schemas.ETH_MERGED_SCHEMA).parquet(*paths)
+    return spark.read.schema(schemas.ETH_MERGED_SCHEMA).parquet(*paths).select(*schemas.ETH_MERGED_SCHEMA.fieldNames())
 
 
 def read_btc(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Bitcoin exports with their nested inputs and outputs."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schemas.BTC_RAW_SCHEMA).parquet(*paths)
+    return spark.read.schema(schemas.BTC_RAW_SCHEMA).parquet(*paths).select(*schemas.BTC_RAW_SCHEMA.fieldNames())
 
 
 def scan_merged_schema(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -76,4 +76,4 @@ def scan_date_range(spark: SparkSession, paths: Sequence[str] | str, start: str,
     first, last = date_range(start, end)
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.schema(schemas.ETH_RAW_SCHEMA).parquet(*paths)
-    return raw.where(in_date_range(first, last))
+    return raw.where(in_date_range(first, last)).select(*schemas.ETH_RAW_SCHEMA.fieldNames())

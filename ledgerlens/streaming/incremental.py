@@ -44,4 +44,6 @@ def stream_transfers(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    # Batches were written through the stream's own session; drop any file listing this session cached.
+    spark.catalog.refreshTable(table)
     return spark.table(table)

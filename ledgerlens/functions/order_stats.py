@@ -60,16 +60,27 @@ def values_at_ranks(
     value: str,
     ranks: dict[str, Rank],
     partitions: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
-    """Per group: the value at each named 0-based rank (ranks are functions of the group size ``_n``)."""
-    ranked = ranked_values(value_counts(df, keys, value), keys, value, partitions)
+    """Per group: the value at each named 0-based rank (ranks are functions of the group size ``_n``).
+
+    ``counted`` says ``df`` already holds (keys..., value, _count) value counts.
+    """
+    counts = df if counted else value_counts(df, keys, value)
+    ranked = ranked_values(counts, keys, value, partitions)
     start, end, n = F.col("_start"), F.col("_end"), F.col("_n")
     picks = [F.max(F.when((start <= rank(n)) & (rank(n) < end), F.col(value))).alias(name) for name, rank in ranks.items()]
     return ranked.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
 
 
 def interpolated_quantile(
-    df: DataFrame, keys: Sequence[str], value: str, p: float, name: str, partitions: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    p: float,
+    name: str,
+    partitions: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Per group: the linearly interpolated quantile at position p * (n - 1), as NumPy's default and Spark's
     ``percentile`` compute it (the median is p = 0.5)."""
@@ -80,7 +91,7 @@ def interpolated_quantile(
     def upper(n: Column) -> Column:
         return F.ceil((n - 1) * F.lit(p))
 
-    picked = values_at_ranks(df, keys, value, {"_lo": lower, "_hi": upper}, partitions)
+    picked = values_at_ranks(df, keys, value, {"_lo": lower, "_hi": upper}, partitions, counted)
     position = (F.col("_n") - 1) * F.lit(p)
     frac = position - F.floor(position)
     result = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
@@ -98,13 +109,13 @@ def discrete_quantiles(
     return picked.select(*keys, *probabilities.keys())
 
 
-def lowest_mode(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def lowest_mode(df: DataFrame, keys: Sequence[str], value: str, name: str, counted: bool = False) -> DataFrame:
     """Per group: the most frequent non-NULL value, the lowest among equally frequent ones.
 
     Two aggregates with map-side combining: counts per (group, value), then the min of (-count, value) per group,
     so no group's values are ever held together.
     """
-    counts = value_counts(df, keys, value)
+    counts = df if counted else value_counts(df, keys, value)
     best = F.min(F.struct((-F.col("_count")).alias("c"), F.col(value).alias("v")))
     return counts.groupBy(*keys).agg(best.getField("v").alias(name))
 

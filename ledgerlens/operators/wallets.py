@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import epoch_seconds, ratio_or_zero
-from ledgerlens.functions.order_stats import interpolated_quantile, lowest_mode, previous_in_order
+from ledgerlens.functions.order_stats import interpolated_quantile, lowest_mode, previous_in_order, value_counts
 
 KEYS = ["network_name", "address"]
 OUT, IN = "out", "in"
@@ -146,9 +146,10 @@ def _medians_and_modes(legs: DataFrame, median: str) -> DataFrame:
     """Per (network, address): the four median and four mode columns."""
     rows = _measure_rows(legs)
     group = [*KEYS, "direction", "measure"]
-    modes = lowest_mode(rows, group, "v", "_stat").withColumn("_kind", F.lit("mode"))
+    counts = value_counts(rows, group, "v")
+    modes = lowest_mode(counts, group, "v", "_stat", counted=True).withColumn("_kind", F.lit("mode"))
     if median == "exact":
-        medians = interpolated_quantile(rows, group, "v", 0.5, "_stat")
+        medians = interpolated_quantile(counts, group, "v", 0.5, "_stat", counted=True)
     elif median == "approx":
         medians = rows.groupBy(*group).agg(
             F.percentile_approx("v", 0.5, APPROX_MEDIAN_ACCURACY).cast("double").alias("_stat")

@@ -266,7 +266,7 @@ def scale_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.scale_profiles(W.wallet_profiles(kept(spark, data_dir))).select(*schemas.PROFILE_COLUMNS)
+    return FX.scale_profiles(_profiles_once(spark, kept(spark, data_dir))).select(*schemas.PROFILE_COLUMNS)
 
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:

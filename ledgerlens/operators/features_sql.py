@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table, sink, encoding, scaling and enrichment queries."""
+"""Cross-check SQL (DuckDB dialect) for the table, sink, encoding, scaling and enrichment queries."""
 
 from __future__ import annotations
 

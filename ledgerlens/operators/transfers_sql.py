@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the transfer queries return, over views named like the raw
+"""Cross-check SQL (DuckDB dialect) stating what the transfer queries return, over views named like the raw
 tables.  Tests run it next to the Spark jobs and compare results."""
 
 from __future__ import annotations

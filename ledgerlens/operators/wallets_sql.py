@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the wallet queries return.
+"""Cross-check SQL (DuckDB dialect) stating what the wallet queries return.
 
 Built on ``transfers_sql``: ``kept`` is the ingested transfer table and ``labelled_kept`` the complete labelled
 transfers.  Mean gaps, speeds and spans are written the plain way (row order, lag) where the Spark jobs use the

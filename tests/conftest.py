@@ -31,5 +31,5 @@ def data_dir():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def oracle_dir(request):
-    """Folders the reference-SQL comparisons run on: a regular scale and the copy with nulls and repeats."""
+    """Folders the cross-check SQL comparisons run on: a regular scale and the copy with nulls and repeats."""
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

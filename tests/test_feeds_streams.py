@@ -26,7 +26,7 @@ def tx(i, **extra):
     return base
 
 
-def test_g8_eth_feed_rows(spark):
+def test_case_eth_feed_rows(spark):
     bodies = [
         block(1, [tx(1), tx(2, accessList=[{"address": "0xa", "storageKeys": ["0x1", "0x2"]}], maxFeePerGas="0x9")]),
         block(2, []),
@@ -62,7 +62,7 @@ def land_polls(folder, first_poll, blocks, per_block):
     pq.write_table(table, os.path.join(folder, f"polls-{first_poll}.parquet"))
 
 
-def test_g8_feed_stream_survives_restart_and_caps_files(spark, tmp_path):
+def test_case_feed_stream_survives_restart_and_caps_files(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "rows", "ckpt"))
     os.makedirs(landing)
     land_polls(landing, 0, 40, 150)

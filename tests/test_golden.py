@@ -25,7 +25,7 @@ def eth_raw(spark, rows):
     return spark.createDataFrame(full, schemas.ETH_RAW_SCHEMA)
 
 
-G1 = [
+ETH_CASE = [
     ("e1", 0, "A", "B", 1e18, 2),
     ("e2", 10, "A", "B", 1e18, 2),
     ("e3", 40, "A", "C", 4e18, 4),
@@ -35,8 +35,8 @@ G1 = [
 ]
 
 
-def test_g1_ethereum_transfers_and_profiles(spark):
-    t = transfers.drop_incomplete(transfers.eth_transfers(eth_raw(spark, G1)))
+def test_case_ethereum_transfers_and_profiles(spark):
+    t = transfers.drop_incomplete(transfers.eth_transfers(eth_raw(spark, ETH_CASE)))
     rows = {r["transaction_hash"]: r for r in t.collect()}
     assert sorted(rows) == ["e1", "e2", "e3", "e4"]
     assert (rows["e1"]["fee"], rows["e1"]["sent_value"], rows["e1"]["received_value"]) == (0.25, 1.25, 1.0)
@@ -59,10 +59,10 @@ def test_g1_ethereum_transfers_and_profiles(spark):
     assert c["num_sent_transactions"] == 0 and c["total_fee_paid"] == 0.0 and c["avg_sent_value"] == 0.0
 
 
-def test_g1_receiver_gets_receivers_fees(spark):
+def test_case_receiver_gets_receivers_fees(spark):
     from ledgerlens.operators import features
 
-    t = transfers.drop_incomplete(transfers.eth_transfers(eth_raw(spark, G1)))
+    t = transfers.drop_incomplete(transfers.eth_transfers(eth_raw(spark, ETH_CASE)))
     enriched = features.enrich_receiver(t, wallets.wallet_profiles(t))
     e1 = enriched.where(F.col("transaction_hash") == "e1").first()
     assert e1["max_fee_paid"] == 1.0  # B's own largest fee, not the sender A's
@@ -82,15 +82,15 @@ def btc_raw(spark, rows):
     return spark.createDataFrame(out, schemas.BTC_RAW_SCHEMA)
 
 
-G2 = [
+BTC_CASE = [
     ("b1", 0, [("X", 1.0), ("X", 3.0), ("Y", 2.0)], [("P", 4.0), ("Q", 1.5)], 6.0, 0.5),
     ("b2", 600, [("X", 8.0)], [("P", 7.75), (None, 0.0)], 8.0, 0.25),
     ("b3", 600, None, [("M", 3.125)], 0.0, 0.0),
 ]
 
 
-def test_g2_bitcoin_fan_out_and_collapse(spark):
-    fanned = transfers.btc_transfers(btc_raw(spark, G2))
+def test_case_bitcoin_fan_out_and_collapse(spark):
+    fanned = transfers.btc_transfers(btc_raw(spark, BTC_CASE))
     b1 = fanned.where(F.col("transaction_hash") == "b1").collect()
     assert len(b1) == 6 and len({r["transaction_id"] for r in b1}) == 6
     assert {r["total_transferred_value"] for r in b1} == {5.5}
@@ -108,7 +108,7 @@ def test_g2_bitcoin_fan_out_and_collapse(spark):
     assert "M" not in p
 
 
-def test_g3_labels_and_lenient_parsing(spark):
+def test_case_labels_and_lenient_parsing(spark):
     cells = [
         ("h1", "1", "0"), ("h2", "0", "1"), ("h3", "1", ""), ("h4", "0", "0"), ("h5", "0", ""),
     ]
@@ -136,7 +136,7 @@ def test_g3_labels_and_lenient_parsing(spark):
     [([1, 2, 3, 4, 100], [0.5, 1, 1.5, 2, 50]), ([1, 2, 3, 4], [0.5, 1, 1.5, 2]), ([0, 0, 0, 0, 9], [0, 0, 0, 0, 0])],
 )
 @pytest.mark.parametrize("exact", [True, False])
-def test_g4_robust_scaling(spark, values, expected, exact):
+def test_case_robust_scaling(spark, values, expected, exact):
     frame = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "i int, x double")
     out = scaling.robust_scale(frame, ["x"], by=None, exact=exact).orderBy("i").collect()
     assert [r["x"] for r in out] == pytest.approx(expected)
@@ -146,7 +146,7 @@ def lof_frame(spark, points):
     return spark.createDataFrame([(f"t{i:02d}", float(p)) for i, p in enumerate(points)], "transaction_id string, x double")
 
 
-def test_g5_local_outlier_factor(spark):
+def test_case_local_outlier_factor(spark):
     model = lof.fit_lof(spark, lof_frame(spark, [0, 1, 3, 7, 15]), k=2, contamination=0.005, features=["x"])
     got = {r["transaction_id"]: r for r in lof.fit_summary(model).collect()}
     assert [got[f"t{i:02d}"]["k_distance"] for i in range(5)] == [3, 2, 3, 6, 12]
@@ -185,7 +185,7 @@ def test_lof_matches_numpy_brute_force_across_blocks(spark, monkeypatch):
     assert got["is_outlier"].iloc[-1]
 
 
-def test_g6_classification_report_and_confusion(spark):
+def test_case_classification_report_and_confusion(spark):
     pairs = [(True, True)] * 2 + [(False, True)] + [(True, False)] * 2 + [(False, False)] * 5 + [(None, True)]
     pred = spark.createDataFrame(pairs, "label boolean, is_outlier boolean")
     rep = {r["class"]: r for r in evaluation.classification_report(pred).collect()}
@@ -199,7 +199,7 @@ def test_g6_classification_report_and_confusion(spark):
     assert sorted(r["count"] for r in empty.collect()) == [0, 0, 0, 0]
 
 
-def test_g6_encoders(spark):
+def test_case_encoders(spark):
     frame = spark.createDataFrame([(s,) for s in "c b c a b c d".split()], "s string")
     freq = {r["s"]: r["i"] for r in encoding.frequency_index(frame, "s", "i").collect()}
     assert freq == {"c": 0.0, "b": 1.0, "a": 2.0, "d": 3.0}
@@ -207,7 +207,7 @@ def test_g6_encoders(spark):
     assert codes == {"a": 0, "b": 1, "c": 2, "d": 3}
 
 
-def test_g7_date_range_reads_only_folders_in_range(spark, tmp_path):
+def test_case_date_range_reads_only_folders_in_range(spark, tmp_path):
     days = ["2024-10-31", "2024-11-01", "2024-11-09", "2024-11-10", "2024-11-30", "2024-12-01"]
     base = eth_raw(spark, [(f"e{i}", i, "A", "B", 1e18, 2) for i in range(len(days))])
     dated = base.drop("date").withColumn("date", F.element_at(F.array(*[F.lit(d) for d in days]), (F.col("block_timestamp").cast("long") % 6 + 1).cast("int")))

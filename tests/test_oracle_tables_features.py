@@ -1,4 +1,4 @@
-"""Stage-table, sink, encoding, scaling and enrichment jobs against reference SQL."""
+"""Stage-table, sink, encoding, scaling and enrichment jobs against cross-check SQL."""
 
 import pytest
 
@@ -32,6 +32,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, oracle_dir, name, sql, key):
+def test_job_matches_check_sql(spark, oracle_dir, name, sql, key):
     result = getattr(jobs, name)(spark, oracle_dir)
     assert_same_rows(result, run_sql(oracle_dir, sql), key=key)

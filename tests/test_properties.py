@@ -128,3 +128,21 @@ def test_wide_transaction_and_hot_wallet(spark):
     prof = {r["address"]: r for r in wallets.wallet_profiles(fanned).collect()}
     assert prof["HOT"]["num_sent_transactions"] == 1 and prof["HOT"]["unique_out_degree"] == 400
     assert prof["out7"]["unique_in_degree"] == 151 and prof["out7"]["num_received_transactions"] == 1
+
+
+def test_approximate_medians_stay_within_rank_tolerance(spark, data_dir):
+    kept = jobs.kept(spark, data_dir)
+    exact = wallets.wallet_profiles(kept).toPandas().set_index(["network_name", "address"]).sort_index()
+    approx = wallets.wallet_profiles(kept, median="approx").toPandas().set_index(["network_name", "address"]).sort_index()
+    others = [c for c in exact.columns if not c.startswith("median_")]
+    pd.testing.assert_frame_equal(exact[others], approx[others], check_exact=False, rtol=1e-12)
+    legs = wallets.wallet_legs(kept).toPandas()
+    for (network, address, direction), g in legs.groupby(["network_name", "address", "direction"]):
+        suffix = "sent_value" if direction == "out" else "received_value"
+        values = np.sort(g["own"].to_numpy())
+        got = approx.loc[(network, address), f"median_{suffix}"]
+        n = len(values)
+        position = (n - 1) / 2
+        ranks = np.nonzero(values == got)[0]
+        assert len(ranks) > 0, (address, got)
+        assert np.min(np.abs(ranks - position)) <= max(1, 0.001 * n)

@@ -1,0 +1,37 @@
+"""Connected components of a link table by alternating large-star and small-star steps, entirely as joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.llm.tables import written
+
+
+def _towards_least(pairs: DataFrame) -> DataFrame:
+    """For rows (u, v), the rows (v, least neighbour of u); the least neighbours are written first, so a hot u can be split."""
+    least = written(pairs.groupBy("u").agg(F.min("v").alias("least")), "least-neighbours")
+    return pairs.join(least, "u").select("u", "v", F.least("u", "least").alias("least"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b): the least node reachable from it.
+
+    Direction, repeats and links of a node with itself do not matter; rows with a null end are ignored.
+    """
+    ends = links.filter("a is not null and b is not null and a <> b")
+    edges = written(ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    before = None
+    while True:
+        mark = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if mark == before:
+            break
+        before = mark
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _towards_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        lower = written(large.distinct(), "large-star")
+        small = _towards_least(lower)
+        small = small.filter("v <> least").select(F.col("v").alias("u"), F.col("least").alias("v")).unionByName(small.select("u", F.col("least").alias("v")))
+        edges = written(small.distinct(), "small-star")
+    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.unionByName(nodes.select(F.col("component").alias("node"), "component")).distinct()

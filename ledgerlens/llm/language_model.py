@@ -20,6 +20,7 @@ from ledgerlens.llm.text_arrays import lower_ascii, span_hashes, text_bytes, tex
 
 GRAM = 6
 START, END = 0xFF, 0xFE  # never part of UTF-8
+ESCAPE = 0.3  # how much of each seen byte's count goes to the escape
 MODEL_GRAMS = 6_000_000
 FREQUENT_WORDS = 1_000_000
 HELD_GRAMS = 3_000_000
@@ -60,8 +61,11 @@ def _tail(keys: np.ndarray, symbols: int) -> np.ndarray:
 
 @dataclass
 class Trie:
-    """For each length from GRAM down to 1: sorted grams with their log10 probability in their context, and for every
-    context the log10 cost of leaving it, both with the bytes excluded that a one byte longer context has seen."""
+    """Sorted grams and their counts for each length from GRAM down to 1; a gram is a context and the byte after it.
+
+    From them it derives, for each context, the total and number of different bytes seen, and the count that those bytes
+    have in the next shorter context, where they are excluded.
+    """
 
     grams: list[np.ndarray]
     counts: list[np.ndarray]
@@ -99,11 +103,11 @@ class Trie:
             kinds = np.where(known, self.kinds[level][at] - gone_kinds[rest], 0.0)
             place = np.minimum(np.searchsorted(self.grams[level], keys), len(self.grams[level]) - 1)
             hit = known & (self.grams[level][place] == keys)
-            result[rest[hit]] += np.log10(self.counts[level][place[hit]] / (total + kinds)[hit])
+            result[rest[hit]] += np.log10((self.counts[level][place[hit]] - ESCAPE) / total[hit])
             leave = ~hit & (kinds > 0)
-            result[rest[leave]] += np.log10(kinds[leave] / (total + kinds)[leave])
+            result[rest[leave]] += np.log10(ESCAPE * kinds[leave] / total[leave])
             if level + 1 < GRAM:
-                gone[rest] = np.where(known, self.excluded[level + 1][at], gone[rest] * 0)
+                gone[rest] = np.where(known, self.excluded[level + 1][at], 0)
                 gone_kinds[rest] = np.where(known, self.kinds[level][at], 0)
             rest = rest[~hit]
             if not len(rest):

@@ -23,7 +23,7 @@ START, END = 0xFF, 0xFE  # never part of UTF-8
 ESCAPE = 0.3  # how much of each seen byte's count goes to the escape
 MODEL_GRAMS = 6_000_000
 FREQUENT_WORDS = 1_000_000
-HELD_GRAMS = 3_000_000
+HELD_GRAMS = 1_500_000
 
 
 def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +75,7 @@ class Trie:
         for keys, counts in zip(self.grams, self.counts, strict=True):
             contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
             self.contexts.append(contexts)
-            self.totals.append(np.add.reduceat(counts, first) if len(first) else counts)
+            self.totals.append(np.add.reduceat(counts, first, dtype=float) if len(first) else counts)
             self.kinds.append(np.diff(np.append(first, len(keys))))
         self.excluded = [None, *(self._seen_later(k) for k in range(1, len(self.grams)))]
 
@@ -157,7 +157,7 @@ def learn_trie(documents: DataFrame, capacity: int = MODEL_GRAMS) -> Trie:
         keys = gram[length == n].astype(np.uint64)
         order = np.argsort(keys)
         grams.append(keys[order])
-        counts.append(count[length == n][order].astype(float))
+        counts.append(count[length == n][order].astype(np.float32))
     return Trie(grams, counts)
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.text_arrays import span_hashes, text_bytes
 
-REMEMBERED_IDS = 12_000_000
+REMEMBERED_IDS = 4_000_000
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -56,10 +56,10 @@ class PieceEncoder:
         alone = [self._encode(raw[a:b].tobytes().decode()) for a, b in zip(starts[inner:], ends[inner:], strict=True)]
         counts = np.concatenate([counts, np.array([len(x) for x in alone], np.int64)])
         ids = np.concatenate([ids, *(np.array(x, np.uint32) for x in alone)])
-        first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])
-        keys, counts = np.concatenate([self.keys, keys]), np.concatenate([self.count, counts])
-        order = np.argsort(keys)
-        self.keys, self.first, self.count, self.ids = keys[order], first[order], counts[order], np.concatenate([self.ids, ids])
+        first, order = len(self.ids) + np.cumsum(counts) - counts, np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.first = np.insert(self.keys, at, keys[order]), np.insert(self.first, at, first[order])
+        self.count, self.ids = np.insert(self.count, at, counts[order]), np.concatenate([self.ids, ids])
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids if text else []

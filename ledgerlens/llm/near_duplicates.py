@@ -2,9 +2,9 @@
 
 A document is the set of its word shingles.  Each of REGISTERS buckets hashes every shingle in its own way and keeps the
 least value, compressed to 16 bits: its count of leading zeros and the 10 bits after the first one.  (Splitting the
-shingles over the buckets instead would leave most buckets of a short text empty.)  LANES registers make a band; documents
-that share a band are candidates, compared first by the similarity that their registers suggest, corrected for chance
-collisions, and then exactly on their full sets.
+shingles over the buckets instead would leave most buckets of a short text empty.)  LANES registers make a word, and the
+first BANDS words are bands: documents that share a band are candidates, compared first by the similarity that all their
+registers suggest, corrected for chance collisions, and then exactly on their full sets.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import written
 from ledgerlens.llm.text_arrays import lower_ascii, mix, powers, rolling_hashes, span_hashes, text_bytes, text_slices, window_rows, word_spans
 
-BANDS, LANES = 25, 4
-REGISTERS = BANDS * LANES
+BANDS, WORDS, LANES = 25, 50, 4
+REGISTERS = WORDS * LANES
 MANTISSA = 10
 SALTS = 256
-ESTIMATE_MARGIN = 0.25
+ESTIMATE_MARGIN = 0.13  # 4.5 standard deviations at a similarity of 0.8
 _SEEDS = np.random.default_rng(7_411).integers(1, 2**32, (2, REGISTERS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -69,21 +69,21 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> fl
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (a hash of the set; null if empty) and bands, each of four registers."""
+    """doc_id, n_shingles, set_key (a hash of the set; null if empty) and bands, words of four registers."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 sets = shingle_sets(rows["text"], width)
                 full = np.array([len(s) > 0 for s in sets], bool)
-                keys, bands = np.zeros(len(sets), np.uint64), np.zeros((len(sets), BANDS), np.int64)
+                keys, bands = np.zeros(len(sets), np.uint64), np.zeros((len(sets), WORDS), np.int64)
                 if full.any():
                     some = [s for s in sets if len(s)]
                     keys[full] = mix(np.array([mix(s).sum(dtype=np.uint64) for s in some]) ^ np.array([len(s) for s in some], np.uint64))
                     bands[full] = registers(some).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64), mask=~full),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * WORDS, pa.int32()), pa.array(bands.reshape(-1))),
                 ], names=["doc_id", "n_shingles", "set_key", "bands"])
 
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -99,7 +99,7 @@ def confirmed_links(pairs: DataFrame, contents: DataFrame, width: int, percent:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text_b"):
-                sides = [np.array(rows[f"bands_{s}"].flatten()).reshape(-1, BANDS).view(np.uint16) for s in "ab"]
+                sides = [np.array(rows[f"bands_{s}"].flatten()).reshape(-1, WORDS).view(np.uint16) for s in "ab"]
                 sizes = [rows[f"n_{s}"].to_numpy() for s in "ab"]
                 near = np.array([
                     100 * min(x, y) >= percent * max(x, y) and estimated_similarity(p, q, x, y) >= percent / 100 - ESTIMATE_MARGIN
@@ -117,23 +117,31 @@ def confirmed_links(pairs: DataFrame, contents: DataFrame, width: int, percent:
     return salted.join(side("a"), "a").join(right, ["b", "_salt"]).drop("_salt").mapInArrow(confirm, "a long, b long")
 
 
+def agreeing_registers(a: str, b: str) -> Column:
+    """The number of equal registers in two columns of register words."""
+    lanes = " + ".join(f"int((shiftrightunsigned(x ^ y, {16 * k}) & 65535) = 0)" for k in range(LANES))
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> {lanes}), 0, (total, n) -> total + n)")
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the least doc_id linked to it by any chain) and kept.
 
     Documents are linked when their shingle sets share at least `percent` of their union.  Equal sets are merged first.
-    Within a group of documents that share a band, all are compared with the first and the last, and then only those that
-    are not yet connected with each other, so a large group of copies costs a few comparisons per document.  Documents
+    Within a group of documents that share a band, all are compared with its hub, the one that shares most bands with
+    others, and then only those that are not yet connected with each other.  So a large group of copies costs little more
+    than one comparison per document.  Documents
     without words, with a null text or a null doc_id are linked with nothing.  Rows with the same doc_id are one document.
     """
     signed = written(signatures(documents, width), "signatures")
     usable = signed.filter("set_key is not null and doc_id is not null")
     nodes = written(usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "shingle-sets")
-    banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
+    banded = nodes.select("node", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "key"))
     groups = written(banded.groupBy("band", "key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high"), "bands")
-    members = written(banded.join(groups.filter("members > 2"), ["band", "key"]).select("band", "key", "node", "low", "high"), "band-members")
-    pairs = groups.select(F.col("high").alias("a"), F.col("low").alias("b"))
-    for pivot in ("low", "high"):
-        pairs = pairs.unionByName(members.filter(f"node <> {pivot}").select(F.col("node").alias("a"), F.col(pivot).alias("b")))
+    members = written(banded.join(groups.filter("members > 2"), ["band", "key"]).select("band", "key", "node", "members"), "band-members")
+    shared = written(members.groupBy("node").agg(F.sum("members").alias("shared")), "band-sharing")
+    hubs = written(members.join(shared, "node").groupBy("band", "key").agg(F.max(F.struct("shared", "node"))["node"].alias("hub")), "band-hubs")
+    pairs = groups.filter("members = 2").select(F.col("high").alias("a"), F.col("low").alias("b"))
+    pairs = pairs.unionByName(members.join(hubs, ["band", "key"]).filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     pairs = written(pairs.distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node")
@@ -142,9 +150,15 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     labels = written(connected_components(links), "components")
     labelled = members.join(labels, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
     open_groups = written(labelled.groupBy("band", "key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("band", "key"), "open-bands")
-    apart = written(labelled.join(open_groups, ["band", "key"]), "open-members")
-    other = apart.select("band", "key", F.col("node").alias("b"), F.col("component").alias("_other"))
-    rest = apart.join(other, ["band", "key"]).filter("component > _other").select(F.col("node").alias("a"), "b").distinct()
+    apart = written(labelled.join(open_groups, ["band", "key"]).join(nodes.select("node", "n_shingles", "bands"), "node"), "open-members")
+    other = apart.select("band", "key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bands")])
+    first_shared = ~F.expr("exists(zip_with(slice(bands, 1, band), slice(other_bands, 1, band), (x, y) -> x = y), same -> same)")
+    alike = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
+    likely = agreeing_registers("bands", "other_bands") >= (percent / 100 - ESTIMATE_MARGIN) * REGISTERS
+    same_band = (F.col("band") == F.col("other_band")) & (F.col("key") == F.col("other_key"))
+    other = other.withColumnsRenamed({"band": "other_band", "key": "other_key"})
+    rest = apart.join(other, same_band & (F.col("component") > F.col("other_component")) & alike & first_shared & likely)
+    rest = rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     more = written(confirmed_links(written(rest, "open-pairs"), contents, width, percent), "more-links")
     joined = connected_components(links.unionByName(more)) if more.take(1) else labels
     by_set = nodes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))

@@ -103,7 +103,7 @@ class Trie:
             kinds = np.where(known, self.kinds[level][at] - gone_kinds[rest], 0.0)
             place = np.minimum(np.searchsorted(self.grams[level], keys), len(self.grams[level]) - 1)
             hit = known & (self.grams[level][place] == keys)
-            result[rest[hit]] += np.log10((self.counts[level][place[hit]] - ESCAPE) / total[hit])
+            result[rest[hit]] += np.log10((self.counts[level][place[hit]].astype(float) - ESCAPE) / total[hit])
             leave = ~hit & (kinds > 0)
             result[rest[leave]] += np.log10(ESCAPE * kinds[leave] / total[leave])
             if level + 1 < GRAM:

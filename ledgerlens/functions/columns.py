@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 WEI_PER_ETHER = 1e18
 # A whole number with an optional minus sign, as the labelled export writes integers.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal number with an optional exponent, such as 88699355000000000 or 1.2345e+21.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The labelled export's time format; its times are UTC.
 LABELLED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 

@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens import workspace
+
 # 0-based rank to pick, as a function of the group's row count n.
 Rank = Callable[[Column], Column]
 
@@ -24,16 +26,24 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
 
 
+def range_parts(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned by ``order``, with the partition's number in ``_part``.
+
+    The result is checkpointed: planned twice, Spark may choose other boundaries each time, and ``_part`` would then
+    mean different rows on the two sides of a join.
+    """
+    workspace.ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
 def ranked_values(counts: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
     """Each distinct value with the 0-based rank range [_start, _end) it covers in its group, and the group size _n.
 
     ``counts`` holds (keys..., value, _count) with one row per distinct value of a group.
     """
     keys = list(keys)
-    ranged = counts.repartitionByRange(partitions, *keys, value) if partitions else counts.repartitionByRange(
-        *keys, value
-    )
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    ranged = range_parts(counts, [*keys, value], partitions)
     within = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_upto", F.sum("_count").over(within))
     per_part = ranged.groupBy("_part", *keys).agg(F.sum("_count").alias("_part_total"))
@@ -129,7 +139,7 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     key for the result to be deterministic.
     """
     keys, order = list(keys), list(order)
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
+    ranged = range_parts(df, [*keys, *order])
     within = Window.partitionBy("_part", *keys).orderBy(*order)
     ranged = ranged.withColumn("_lag", F.lag(value).over(within)).withColumn("_rn", F.row_number().over(within))
     tails = ranged.groupBy("_part", *keys).agg(F.max_by(value, F.struct(*order)).alias("_tail"))
@@ -149,7 +159,7 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     table has one row per partition, so it is broadcast.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = range_parts(df, order)
     ranged = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

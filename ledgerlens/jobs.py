@@ -367,7 +367,7 @@ def evaluate_lof_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     report, confusion = detection.evaluate_detector(
         spark, features_with_id(spark, data_dir), labelled_features_with_id(spark, data_dir)
     )
-    detection.log_confusion(confusion)
+    detection.print_confusion(confusion)
     return report
 
 

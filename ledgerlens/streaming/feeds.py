@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens import schemas
 
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 MAX_ROWS_PER_FILE = 5000
+BTC_FEED_AS_SENT = T.StructType([T.StructField("txs", T.ArrayType(T.StructType([
+    T.StructField("fee", T.StringType()) if f.name == "fee" else f for f in schemas.BTC_FEED_TX_SCHEMA.fields
+])))])
 
 
 def eth_feed_rows(polls: DataFrame) -> DataFrame:
@@ -27,10 +31,12 @@ def eth_feed_rows(polls: DataFrame) -> DataFrame:
 
 
 def btc_feed_rows(polls: DataFrame) -> DataFrame:
-    """One row per unconfirmed transaction of each mempool response; amounts in satoshi."""
-    parsed = polls.select(F.from_json("body", schemas.BTC_FEED_BODY_SCHEMA, JSON_OPTIONS).alias("b"))
+    """One row per unconfirmed transaction of each mempool response; amounts in satoshi.
+
+    The feed sends some fees as strings, so the fee is read as text and then cast."""
+    parsed = polls.select(F.from_json("body", BTC_FEED_AS_SENT, JSON_OPTIONS).alias("b"))
     rows = parsed.where(F.col("b.txs").isNotNull()).select(F.explode("b.txs").alias("tx"))
-    return rows.select("tx.*")
+    return rows.select("tx.*").withColumn("fee", F.col("fee").try_cast("bigint"))
 
 
 def stream_feed_to_parquet(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens import schemas
+from ledgerlens import schemas, workspace
 
 TRANSFERS_TABLE = "cleaned_transactions"
 PROFILES_TABLE = "wallets_aggregations"
@@ -105,16 +105,26 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-def insert_new(spark: SparkSession, table: str, source: DataFrame, key: str = "transaction_id") -> None:
+def insert_new(spark: SparkSession, table: str, source: DataFrame, key: str = "transaction_id", range_column: str | None = None) -> None:
     """Append the source rows whose key the table lacks, one row per key; existing rows are never updated.
 
     The source is deduplicated on the key (map-side combined), then anti-joined with the table's keys.  The
     insert commits as one job, so a stopped run leaves no partial rows and a rerun inserts exactly what is
-    still missing.
+    still missing.  ``range_column`` names a time that equal keys share: of the table, only the networks and the time
+    range of the source rows are then read, which suits small batches into a large table.
     """
-    columns = spark.table(table).columns
-    existing = spark.table(table).select(key)
-    fresh = source.dropDuplicates([key]).join(existing, key, "left_anti")
+    existing = spark.table(table)
+    columns = existing.columns
+    unique = source.dropDuplicates([key])
+    if range_column:
+        workspace.ensure_checkpoint_dir(spark)
+        unique = unique.checkpoint()
+        moment = F.unix_micros(range_column)
+        low, high, networks = unique.agg(F.min(moment), F.max(moment), F.collect_set(PARTITION_COLUMN)).first()
+        if low is not None:
+            first, last = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
+            existing = existing.where(F.col(range_column).between(first, last) & F.col(PARTITION_COLUMN).isin(networks))
+    fresh = unique.join(existing.select(key), key, "left_anti")
     fresh.select(*columns).write.insertInto(table)
 
 

@@ -3,7 +3,7 @@
 Export files are read as a file stream.  Each micro-batch is normalised like a batch ingest, deduplicated on
 transaction_id and anti-joined with the table, so a batch replayed after a failure inserts nothing twice and late
 rows (exported days after their block) are simply inserted when they land.  The checkpoint records which files
-were consumed.
+were consumed.  A batch takes many files, and of the table only the networks and the time range of its rows are read.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def stream_transfers(
     to_transfers: Callable[[DataFrame], DataFrame],
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Consume every landed file (availableNow) into ``table``; returns the table afterwards."""
     reader = spark.readStream.schema(raw_schema)
@@ -33,7 +33,7 @@ def stream_transfers(
     raw = reader.parquet(source_glob)
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)))
+        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column="block_timestamp")
 
     query = (
         raw.writeStream.foreachBatch(insert_batch)

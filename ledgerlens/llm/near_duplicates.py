@@ -2,9 +2,8 @@
 
 A document is the set of its word shingles.  Each of REGISTERS buckets hashes every shingle in its own way and keeps the
 least value, compressed to 16 bits: its count of leading zeros and the 10 bits after the first one.  (Splitting the
-shingles over the buckets instead would leave most buckets of a short text empty.)  LANES registers make a word, and the
-first BANDS words are bands: documents that share a band are candidates, compared first by the similarity that all their
-registers suggest, corrected for chance collisions, and then exactly on their full sets.
+shingles over the buckets instead would leave most buckets of a short text empty.)  LANES registers make a band: documents that share a band are candidates, compared first by the
+similarity that all their registers suggest, corrected for chance collisions, and then exactly on their full sets.
 """
 
 from __future__ import annotations
@@ -20,11 +19,13 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import written
 from ledgerlens.llm.text_arrays import lower_ascii, mix, powers, rolling_hashes, span_hashes, text_bytes, text_slices, window_rows, word_spans
 
-BANDS, WORDS, LANES = 25, 50, 4
-REGISTERS = WORDS * LANES
+BANDS, LANES = 25, 4
+REGISTERS = BANDS * LANES
 MANTISSA = 10
 SALTS = 256
-ESTIMATE_MARGIN = 0.13  # 4.5 standard deviations at a similarity of 0.8
+BLOCK = 4096
+PARITY_WORDS = 16  # the JVM does not compile the comparison of 32
+ESTIMATE_MARGIN = 0.18  # 4.5 standard deviations at a similarity of 0.8
 _SEEDS = np.random.default_rng(7_411).integers(1, 2**32, (2, REGISTERS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -69,21 +70,21 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> fl
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (a hash of the set; null if empty) and bands, words of four registers."""
+    """doc_id, n_shingles, set_key (a hash of the set; null if empty) and bands, each of four registers."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 sets = shingle_sets(rows["text"], width)
                 full = np.array([len(s) > 0 for s in sets], bool)
-                keys, bands = np.zeros(len(sets), np.uint64), np.zeros((len(sets), WORDS), np.int64)
+                keys, bands = np.zeros(len(sets), np.uint64), np.zeros((len(sets), BANDS), np.int64)
                 if full.any():
                     some = [s for s in sets if len(s)]
                     keys[full] = mix(np.array([mix(s).sum(dtype=np.uint64) for s in some]) ^ np.array([len(s) for s in some], np.uint64))
                     bands[full] = registers(some).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64), mask=~full),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * WORDS, pa.int32()), pa.array(bands.reshape(-1))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1))),
                 ], names=["doc_id", "n_shingles", "set_key", "bands"])
 
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -99,7 +100,7 @@ def confirmed_links(pairs: DataFrame, contents: DataFrame, width: int, percent:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text_b"):
-                sides = [np.array(rows[f"bands_{s}"].flatten()).reshape(-1, WORDS).view(np.uint16) for s in "ab"]
+                sides = [np.array(rows[f"bands_{s}"].flatten()).reshape(-1, BANDS).view(np.uint16) for s in "ab"]
                 sizes = [rows[f"n_{s}"].to_numpy() for s in "ab"]
                 near = np.array([
                     100 * min(x, y) >= percent * max(x, y) and estimated_similarity(p, q, x, y) >= percent / 100 - ESTIMATE_MARGIN
@@ -117,10 +118,58 @@ def confirmed_links(pairs: DataFrame, contents: DataFrame, width: int, percent:
     return salted.join(side("a"), "a").join(right, ["b", "_salt"]).drop("_salt").mapInArrow(confirm, "a long, b long")
 
 
-def agreeing_registers(a: str, b: str) -> Column:
-    """The number of equal registers in two columns of register words."""
-    lanes = " + ".join(f"int((shiftrightunsigned(x ^ y, {16 * k}) & 65535) = 0)" for k in range(LANES))
-    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> {lanes}), 0, (total, n) -> total + n)")
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of PARITY_WORDS words per set: each bit tells whether an odd number of the set's shingles fall on it.
+
+    A shingle that two sets share flips the same bit in both.  So the rows differ in no more bits than the sets differ in
+    shingles.
+    """
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    at = np.concatenate([*sets, np.zeros(0, np.uint64)]) >> np.uint64(16) & np.uint64(64 * PARITY_WORDS - 1)
+    bits = np.zeros((len(sets), PARITY_WORDS), np.uint64)
+    np.bitwise_xor.at(bits, (rows, (at >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (at & np.uint64(63)))
+    return bits
+
+
+def with_parity(contents: DataFrame, width: int) -> DataFrame:
+    """node and parity, the parity bits of its text's shingle set."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                bits = parity_bits(shingle_sets(rows["text"], width)).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1) * PARITY_WORDS, pa.int32()), pa.array(bits.reshape(-1)))
+                yield pa.RecordBatch.from_arrays([rows["node"], lists], names=["node", "parity"])
+
+    return contents.select("node", "text").mapInArrow(measure, "node long, parity array<long>")
+
+
+def may_link(percent: int) -> Column:
+    """False only for pairs whose sets certainly share less than `percent` of their union, by size or by parity bits.
+
+    Sets of x and y shingles that differ in d have (x + y - d) / 2 in common and (x + y + d) / 2 in their union.
+    """
+    different = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    sizes = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
+    return sizes & (different * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent))
+
+
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one band group that are not yet connected and may link, each once.
+
+    members has band, key, members (the size of the group), node, component, n_shingles and parity.  A large group is cut
+    into blocks by node, each compared with the whole group in a task of its own.
+    """
+    blocks = F.least(F.lit(SALTS), F.ceil(F.col("members") / BLOCK)).cast("int")
+    here = members.withColumn("_block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    there = members.select("band", "key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"),
+                           *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "parity")])
+    # The rows are few for the work they make; a set number of partitions keeps small ones from being put together.
+    tasks, keys = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("band", "key", "_block")
+    here, there = here.repartition(tasks, *keys), there.repartition(tasks, *keys)
+    same = [here[c] == there[c] for c in keys]
+    pairs = here.join(there, same[0] & same[1] & same[2] & (F.col("component") > F.col("other_component")) & may_link(percent))
+    return pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -128,9 +177,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     Documents are linked when their shingle sets share at least `percent` of their union.  Equal sets are merged first.
     Within a group of documents that share a band, all are compared with its hub, the one that shares most bands with
-    others, and then only those that are not yet connected with each other.  So a large group of copies costs little more
-    than one comparison per document.  Documents
-    without words, with a null text or a null doc_id are linked with nothing.  Rows with the same doc_id are one document.
+    others, and then only those that are not yet connected with each other and whose parity bits do not rule a link out.
+    So a large group of copies costs little more than one comparison per document.  Documents without words, with a null
+    text or a null doc_id are linked with nothing.  Rows with the same doc_id are one document.
     """
     signed = written(signatures(documents, width), "signatures")
     usable = signed.filter("set_key is not null and doc_id is not null")
@@ -148,17 +197,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     contents = written(texts.join(nodes, "node"), "candidate-texts")
     links = written(confirmed_links(pairs, contents, width, percent), "links")
     labels = written(connected_components(links), "components")
-    labelled = members.join(labels, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_groups = written(labelled.groupBy("band", "key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("band", "key"), "open-bands")
-    apart = written(labelled.join(open_groups, ["band", "key"]).join(nodes.select("node", "n_shingles", "bands"), "node"), "open-members")
-    other = apart.select("band", "key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bands")])
-    first_shared = ~F.expr("exists(zip_with(slice(bands, 1, band), slice(other_bands, 1, band), (x, y) -> x = y), same -> same)")
-    alike = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
-    likely = agreeing_registers("bands", "other_bands") >= (percent / 100 - ESTIMATE_MARGIN) * REGISTERS
-    same_band = (F.col("band") == F.col("other_band")) & (F.col("key") == F.col("other_key"))
-    other = other.withColumnsRenamed({"band": "other_band", "key": "other_key"})
-    rest = apart.join(other, same_band & (F.col("component") > F.col("other_component")) & alike & first_shared & likely)
-    rest = rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    apart = written(labelled.join(open_groups, ["band", "key"]), "open-members")
+    parity = written(with_parity(contents.join(apart.select("node").distinct(), "node"), width), "parity-bits")
+    measured = apart.join(parity, "node").join(nodes.select("node", "n_shingles"), "node")
+    rest = open_pairs(measured, percent)
     more = written(confirmed_links(written(rest, "open-pairs"), contents, width, percent), "more-links")
     joined = connected_components(links.unionByName(more)) if more.take(1) else labels
     by_set = nodes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))

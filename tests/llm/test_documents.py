@@ -195,3 +195,14 @@ def test_null_and_repeated_ids(spark, name):
 
 def test_tokenizer_path_comes_from_the_environment():
     assert os.path.exists(jobs.tokenizer_file())
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[cut:], rng.integers(0, 2**63, cut, dtype=np.uint64)])) for cut in (0, 1, 20, 399)] + [base[:0]]
+    bits = near_duplicates.parity_bits(sets)
+    for a, x in zip(bits, sets, strict=True):
+        for b, y in zip(bits, sets, strict=True):
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+    assert np.bitwise_count(bits[0] ^ bits[1]).sum() == 2 and not bits[-1].any()

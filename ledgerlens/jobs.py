@@ -283,9 +283,12 @@ def _profiles_once(spark: SparkSession, transfers: DataFrame) -> DataFrame:
     return W.wallet_profiles(transfers).checkpoint()
 
 
-def features_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of the kept transfers with transaction_id first."""
-    transfers = kept(spark, data_dir)
+def features_with_id(spark: SparkSession, data_dir: str, networks=schemas.NETWORKS) -> DataFrame:
+    """Feature rows of the chosen networks' kept transfers with transaction_id first.
+
+    Everything is scaled and profiled per network, so a network's rows are the same whichever others are chosen.
+    """
+    transfers = kept(spark, data_dir, networks)
     return FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id"])
 
 
@@ -346,8 +349,7 @@ def lof_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = _labelled_model(spark, data_dir)
-    eth_rows = features_with_id(spark, data_dir).where(~F.col("network_name"))
-    return lof.score_lof(spark, eth_rows, model)
+    return lof.score_lof(spark, features_with_id(spark, data_dir, (schemas.NETWORK_ETHEREUM,)), model)
 
 
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,13 +393,20 @@ def btc_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 POLL_SCHEMA = "poll_id bigint, fetched_at timestamp, body string"
 
 
+def _feed_to_parquet(spark: SparkSession, polls: str, to_rows, row_schema) -> DataFrame:
+    root = workspace.fresh_folder(spark, "feed")
+    feeds.stream_feed_to_parquet(spark, polls, POLL_SCHEMA, to_rows, f"{root}/rows", f"{root}/checkpoint")
+    return spark.read.schema(row_schema).parquet(f"{root}/rows")
+
+
 def eth_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.fresh_folder(spark, "eth-feed")
-    feeds.stream_feed_to_parquet(
-        spark, f"{data_dir.rstrip('/')}/eth_block_polls*.parquet", POLL_SCHEMA, feeds.eth_feed_rows,
-        f"{root}/rows", f"{root}/checkpoint",
-    )
-    return spark.read.schema(schemas.ETH_FEED_ROW_SCHEMA).parquet(f"{root}/rows")
+    polls = f"{data_dir.rstrip('/')}/eth_block_polls*.parquet"
+    return _feed_to_parquet(spark, polls, feeds.eth_feed_rows, schemas.ETH_FEED_ROW_SCHEMA)
+
+
+def btc_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    polls = f"{data_dir.rstrip('/')}/btc_mempool_polls*.parquet"
+    return _feed_to_parquet(spark, polls, feeds.btc_feed_rows, schemas.BTC_FEED_TX_SCHEMA)
 
 
 def feed_codec_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def export_transfer_sets(
     """Write eth, btc and all (their union) transfer folders for a range as zstd parquet; return all.
 
     Nothing is deduplicated.  Each folder is replaced, except that a network without rows leaves its folder's
-    earlier contents in place.  The all folder is the union of what was written to the other two.
+    earlier contents in place.  The all folder is the union of what was written to the other two; if that is nothing,
+    it keeps its earlier contents too and the result is empty.
     """
     if start is not None or end is not None:
         raw.date_range(start, end)
@@ -97,8 +98,9 @@ def export_transfer_sets(
     for name, network in (("eth", schemas.NETWORK_ETHEREUM), ("btc", schemas.NETWORK_BITCOIN)):
         if tables.overwrite_parquet(complete_transfers(spark, exports, (network,), start, end), f"{root}/{name}"):
             written.append(f"{root}/{name}")
-    if written:
-        # The union is read back from this run's folders instead of deriving both networks again.
-        union = spark.read.schema(schemas.TRANSFER_SCHEMA).parquet(*written)
-        tables.overwrite_parquet(union, f"{root}/all", skip_empty=False)
+    if not written:
+        return spark.createDataFrame([], schemas.TRANSFER_SCHEMA)
+    # The union is read back from this run's folders instead of deriving both networks again.
+    union = spark.read.schema(schemas.TRANSFER_SCHEMA).parquet(*written)
+    tables.overwrite_parquet(union, f"{root}/all", skip_empty=False)
     return spark.read.schema(schemas.TRANSFER_SCHEMA).parquet(f"{root}/all")

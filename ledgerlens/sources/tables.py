@@ -26,6 +26,7 @@ STAGE_SCHEMAS = {
 }
 PARTITION_COLUMN = "network_name"
 COMPRESSION = "zstd"
+COMPACT_FILE_BYTES = 256 << 20
 PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
 
 
@@ -49,14 +50,11 @@ def create_table(
     schema: T.StructType,
     table_root: str,
     partition_by: str | None = PARTITION_COLUMN,
-    bucket_by: str | None = None,
-    buckets: int | None = None,
 ) -> None:
     """CREATE TABLE IF NOT EXISTS over zstd parquet; an existing table and its rows are left untouched."""
     if spark.catalog.tableExists(table):
         return
     parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    bucketing = f" CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS" if bucket_by and buckets else ""
     # Partitions are discovered from the table's folder rather than registered one by one in the catalog, so
     # pointing the table at a new version folder swaps every partition at once.
     previous = spark.conf.get(PARTITIONS_IN_CATALOG, None)
@@ -64,7 +62,7 @@ def create_table(
     try:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_column_ddl(schema)}) USING parquet "
-            f"OPTIONS ('compression' '{COMPRESSION}'){parts}{bucketing} LOCATION '{_version_folder(table_root)}'"
+            f"OPTIONS ('compression' '{COMPRESSION}'){parts} LOCATION '{_version_folder(table_root)}'"
         )
     finally:
         if previous is None:
@@ -73,9 +71,7 @@ def create_table(
             spark.conf.set(PARTITIONS_IN_CATALOG, previous)
 
 
-def create_stage_tables(
-    spark: SparkSession, database: str, root: str, profile_buckets: int | None = None
-) -> DataFrame:
+def create_stage_tables(spark: SparkSession, database: str, root: str) -> DataFrame:
     """Create the database and the transfers, wallet profile and feature tables if absent.
 
     Returns the catalog's description: one row per column with its 1-based position, type and whether it is
@@ -83,8 +79,7 @@ def create_stage_tables(
     """
     create_database(spark, database, f"{root.rstrip('/')}/{database}.db")
     for name, schema in STAGE_SCHEMAS.items():
-        bucket = ("address", profile_buckets) if name == PROFILES_TABLE and profile_buckets else (None, None)
-        create_table(spark, f"{database}.{name}", schema, f"{root.rstrip('/')}/{name}", PARTITION_COLUMN, *bucket)
+        create_table(spark, f"{database}.{name}", schema, f"{root.rstrip('/')}/{name}")
     return describe_tables(spark, [f"{database}.{name}" for name in STAGE_SCHEMAS])
 
 
@@ -146,17 +141,20 @@ def replace_contents(spark: SparkSession, table: str, frame: DataFrame) -> str:
     return target
 
 
-def compact(spark: SparkSession, table: str) -> str:
-    """Rewrite a partitioned table's many small files into fewer, larger ones per partition.
+def compact(spark: SparkSession, table: str, file_bytes: int = COMPACT_FILE_BYTES) -> str:
+    """Rewrite a table's many small files into fewer ones of about ``file_bytes`` per partition.
 
-    ``rebalance`` on the partition column lets adaptive execution cut each network into tasks of the advisory
-    size, so a large network still gets many writers while small partitions collapse into one file.  The copy
-    goes to a new folder; the table switches to it only after the write succeeded.
+    Each partition's rows are dealt to as many writers as its present bytes fill files, but never to more than it has
+    files now, so compacting again or compacting a few large files adds none.  The copy goes to a new folder; the
+    table switches to it only after the write succeeded.
     """
-    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     current = spark.table(table)
-    balanced = current.hint("rebalance", *partitions) if partitions else current.hint("rebalance")
-    return replace_contents(spark, table, balanced)
+    partition = F.xxhash64(F.lit(0), *[c.name for c in spark.catalog.listColumns(table) if c.isPartition]).alias("_partition")
+    files = current.select(partition, "_metadata.file_path", "_metadata.file_size").distinct()
+    filled = F.ceil(F.sum("file_size") / file_bytes)
+    writers = files.groupBy("_partition").agg(F.least(F.count("*"), filled).alias("_writers"))
+    dealt = current.select("*", partition, F.xxhash64(*current.columns).alias("_row")).join(writers, "_partition")
+    return replace_contents(spark, table, dealt.withColumn("_writer", F.pmod("_row", "_writers")).repartition("_partition", "_writer"))
 
 
 def overwrite_parquet(frame: DataFrame, path: str, skip_empty: bool = True) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs, schemas
 from ledgerlens.plans import ingest
-from ledgerlens.sources import tables
+from ledgerlens.sources import labelled, tables
 
 
 def files_per_partition(spark, table):
@@ -56,3 +56,15 @@ def test_bitcoin_feed_stream_equals_its_batch_rows(spark, data_dir):
     assert streamed.count() == batch.count() > 0
     assert streamed.columns == batch.columns
     assert streamed.agg(key).first() == batch.agg(key).first()
+
+
+def test_labelled_csv_cells_stay_exact(spark, tmp_path):
+    """Made-up records: cells with quotes, commas, line breaks, backslashes and outer blanks, under a misnamed header."""
+    names = [name for name, _ in schemas.LABELLED_COLUMNS]
+    texts = [' a,"b"\r\nc\\', "é\nü ", ""]
+    for i, text in enumerate(texts):
+        quoted = '"' + text.replace('"', '""') + '"'
+        lines = ",".join(f"column {k}" for k in range(len(names))) + "\n" + ",".join([quoted, "x", "7"] + [""] * (len(names) - 3)) + "\n"
+        (tmp_path / f"{i}.csv").write_bytes(lines.encode())
+    rows = labelled.parse_labelled(labelled.read_labelled_csv(spark, str(tmp_path))).collect()
+    assert {(r[0], r[1], r[2]) for r in rows} == {(t or None, None, 7) for t in texts} and len(rows) == 3

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import jobs, mixing, near_duplicates, packing, quality, repeated_passages
-from ledgerlens.llm.tables import whole_row, written
+from ledgerlens.llm.tables import lookup, whole_row, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group that shares four fifths of its five-word shingles."""
     groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
     dropped = groups.filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lookup(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

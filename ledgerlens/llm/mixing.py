@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import WORDS, parts_for, row_key, running_total, whole_row, written
+from ledgerlens.llm.tables import WORDS, lookup, parts_for, row_key, running_total, whole_row, written
 
 SLOTS = 1 << 17
 GOLDEN = 0.6180339887498949
@@ -101,5 +101,5 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float], most_repeats
     starts = taken.filter("from_word = 0").groupBy("_k1", "_k2").agg(F.count("*").alias("_times"))
     copies = documents.select(*row_key("doc_id", "source", "text")).groupBy("_k1", "_k2").agg(F.count("*").alias("_copies"))
     times = starts.join(copies, ["_k1", "_k2"]).select("_k1", "_k2", F.ceil(F.col("_times") / F.col("_copies")).cast("int").alias("_times"))
-    keyed = documents.select(whole_row(), *row_key("doc_id", "source", "text")).join(times, ["_k1", "_k2"])
+    keyed = documents.select(whole_row(), *row_key("doc_id", "source", "text")).join(lookup(times), ["_k1", "_k2"])
     return keyed.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")

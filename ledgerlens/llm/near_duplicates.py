@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.tables import written
+from ledgerlens.llm.tables import lookup, written
 from ledgerlens.llm.text_arrays import lower_ascii, mix, powers, rolling_hashes, span_hashes, text_bytes, text_slices, window_rows, word_spans
 
 BANDS, LANES = 25, 4
@@ -193,8 +193,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     pairs = pairs.unionByName(members.join(hubs, ["band", "key"]).filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     pairs = written(pairs.distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node")
-    contents = written(texts.join(nodes, "node"), "candidate-texts")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    contents = written(texts.join(lookup(written(ends.join(nodes, "node"), "candidates")), "node"), "candidate-texts")
     links = written(confirmed_links(pairs, contents, width, percent), "links")
     labels = written(connected_components(links), "components")
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

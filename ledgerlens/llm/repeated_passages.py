@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import row_key, written
+from ledgerlens.llm.tables import lookup, row_key, written
 from ledgerlens.llm.text_arrays import rolling_hashes, span_hashes, text_bytes, text_slices, window_rows, word_spans
 
 PLACE_BITS = 26
@@ -83,7 +83,7 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     common = written(counted.filter("count > 1").select("anchor"), "repeated-anchors")
     placed = documents.select("_k1", "text").mapInArrow(anchors(True), "anchor long, _k1 long, place int").join(common, "anchor", "left_semi")
     places = placed.groupBy("_k1").agg(F.collect_set("place").alias("places"))
-    windows = written(documents.join(places, "_k1").mapInArrow(suspects, "window long, _k1 long, _k2 long, at int"), "suspect-windows")
+    windows = written(documents.join(lookup(places), "_k1").mapInArrow(suspects, "window long, _k1 long, _k2 long, at int"), "suspect-windows")
     repeated = written(windows.groupBy("window").count().filter("count > 1").select("window"), "repeated-windows")
     return windows.join(repeated, "window", "left_semi").groupBy("_k1", "_k2").agg(F.collect_set("at").alias("at"))
 
@@ -125,5 +125,5 @@ def remove_repeats(documents: DataFrame, width: int = 35) -> DataFrame:
     added = ["n_words", "n_removed", "kept_sha256"]
     others = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("_row"), "text", *row_key("doc_id", "text"))
     schema = others.select("_row", "text", F.lit(0).cast("long").alias(added[0]), F.lit(0).cast("long").alias(added[1]), F.lit("").alias(added[2])).schema
-    cleaned = others.join(repeats, ["_k1", "_k2"], "left").select("_row", "text", "at").mapInArrow(cut, schema)
+    cleaned = others.join(lookup(repeats), ["_k1", "_k2"], "left").select("_row", "text", "at").mapInArrow(cut, schema)
     return cleaned.select(*["text" if c == "text" else F.col(f"_row.`{c}`") for c in documents.columns if c not in added], *added)

@@ -16,10 +16,16 @@ WORDS = r"[^\x20\x09-\x0D]+"
 def written(df: DataFrame, name: str) -> DataFrame:
     """The frame, written once as Parquet under the shared checkpoint folder and read back, so nothing is recomputed."""
     path = workspace.fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A small side of a join, with at most one short row per key: held as a hash table, so that the other side, which carries
+    texts, need not be sorted and never spills."""
+    return df.hint("shuffle_hash")
+
+
 def whole_row() -> Column:
     """All columns of a frame nested in one, so that names used along the way cannot clash with them."""
     return F.struct("*").alias("_row")

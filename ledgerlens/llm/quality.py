@@ -6,6 +6,7 @@ keeps the few that matter, and the result is one Spark column expression over th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,10 +137,20 @@ def fit_rules(x: np.ndarray, y: np.ndarray, trees: int = 12, depth: int = 3, pen
     return RuleModel(float(weights[-1]), [(r, float(w)) for r, w in zip(rules, weights, strict=False) if abs(w) > 1e-6])
 
 
-def learn_quality(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> RuleModel:
-    """Fit on at most `rows` labelled documents, those first by a hash of doc_id.  `measured` has doc_id and statistics."""
+def training_sample(measured: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """_label and all columns of at most `rows` labelled documents, those first by a hash of doc_id."""
     known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("_label"))
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(rows).select("_label", *STATISTICS).toPandas()
+    labelled = measured.join(known, "doc_id")
+    # Order and limit alone would gather `rows` rows of every partition.  The bound on the hash leaves few more than `rows` in all.
+    share = (rows + 10 * math.isqrt(rows) + 100) / max(1, labelled.count())
+    if share < 1:
+        labelled = labelled.filter(F.xxhash64("doc_id") < int((2 * share - 1) * 2**63))
+    return labelled.orderBy(F.xxhash64("doc_id")).limit(rows)
+
+
+def learn_quality(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> RuleModel:
+    """Fit on at most `rows` labelled documents.  `measured` has doc_id and statistics."""
+    sample = training_sample(measured, labels, rows).select("_label", *STATISTICS).toPandas()
     return fit_rules(sample[STATISTICS].to_numpy(float), sample["_label"].to_numpy(float))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import jobs, language_model, mixing, near_duplicates, packing, quality, repeated_passages, sharding, token_store
@@ -153,6 +154,15 @@ def test_quality_rules_generalise(spark):
     assert ((other.score >= 0.5) == (other.doc_id % 3 > 0)).mean() > 0.97
 
 
+def test_quality_sample_is_the_first_by_hash(spark):
+    measured = spark.range(4_000).withColumnRenamed("id", "doc_id")
+    labels = measured.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    for rows in (50, 10_000):
+        expected = measured.orderBy(F.xxhash64("doc_id")).limit(rows)
+        got = quality.training_sample(measured, labels, rows)
+        assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in expected.collect())
+
+
 def test_language_scores(documents, rows):
     tokens = {r[0]: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")), None] for r in rows}
     counts = Counter(w for i, t in tokens.items() if i % 5 for w in t)

@@ -230,13 +230,13 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    transfers = kept(spark, data_dir)
-    return FX.enrich_sender(transfers, W.wallet_profiles(transfers))
+    transfers = workspace.stored(kept(spark, data_dir), "kept-transfers")
+    return FX.enrich_sender(transfers, _profiles_once(spark, transfers))
 
 
 def enrich_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    transfers = kept(spark, data_dir)
-    return FX.enrich_receiver(transfers, W.wallet_profiles(transfers))
+    transfers = workspace.stored(kept(spark, data_dir), "kept-transfers")
+    return FX.enrich_receiver(transfers, _profiles_once(spark, transfers))
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,9 +278,12 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles_once(spark: SparkSession, transfers: DataFrame) -> DataFrame:
-    """Profiles materialised in the shared checkpoint folder, since both enrichment joins read them."""
-    workspace.ensure_checkpoint_dir(spark)
-    return W.wallet_profiles(transfers).checkpoint()
+    """Profiles stored in the shared folder, since both enrichment joins read them.
+
+    Read back, they carry no partitioning of their own, so each join shuffles both sides and a wallet with very many
+    transfers is split by adaptive execution.
+    """
+    return workspace.stored(W.wallet_profiles(transfers), "wallet-profiles")
 
 
 def features_with_id(spark: SparkSession, data_dir: str, networks=schemas.NETWORKS) -> DataFrame:
@@ -288,7 +291,7 @@ def features_with_id(spark: SparkSession, data_dir: str, networks=schemas.NETWOR
 
     Everything is scaled and profiled per network, so a network's rows are the same whichever others are chosen.
     """
-    transfers = kept(spark, data_dir, networks)
+    transfers = workspace.stored(kept(spark, data_dir, networks), "kept-transfers")
     return FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id"])
 
 
@@ -298,7 +301,7 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_features_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled feature rows (own profiles, own quartiles) with transaction_id first and label last."""
-    transfers = complete_labelled(spark, data_dir)
+    transfers = workspace.stored(complete_labelled(spark, data_dir), "labelled-transfers")
     out = FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id", "label"])
     return out.select("transaction_id", *schemas.FEATURE_COLUMNS, "label")
 
@@ -320,7 +323,8 @@ def latest_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pca(spark: SparkSession, data_dir: str):
     workspace.ensure_checkpoint_dir(spark)
-    inputs = pca.pca_inputs(sampling.latest_per_network(kept(spark, data_dir))).checkpoint()
+    newest = workspace.stored(sampling.latest_per_network(kept(spark, data_dir)), "newest-transfers")
+    inputs = pca.pca_inputs(newest).checkpoint()
     return inputs, pca.fit_pca(inputs)
 
 

@@ -15,9 +15,7 @@ WORDS = r"[^\x20\x09-\x0D]+"
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The frame, written once as Parquet under the shared checkpoint folder and read back, so nothing is recomputed."""
-    path = workspace.fresh_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return workspace.stored(df, name)
 
 
 def lookup(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -174,12 +174,41 @@ def test_language_scores(documents, rows):
         assert result.base_score[i] == pytest.approx(sum(math.log10((counts[w] + 0.1) / floor) for w in t))
 
 
-def test_trie_probabilities_sum_to_at_most_one(spark, documents):
-    trie = language_model.learn_trie(documents)
-    for context in (trie.grams[0][:5] >> np.uint64(8), np.array([7, 0x6162636465], np.uint64)):
-        for c in context:
-            total = (10.0 ** trie.score((c << np.uint64(8)) | np.arange(256, dtype=np.uint64))).sum()
-            assert 0.9 < total <= 1 + 1e-9
+def test_byte_probabilities_sum_to_at_most_one(spark, documents):
+    counted = language_model.count_grams(documents.withColumn("held_out", F.lit(False))).toPandas()
+    contexts = {*(np.sort(counted.gram.to_numpy())[:5] >> 8).tolist(), 7, 0x6162636465}
+    asked = [(c << 8 | b, 0, 0) for c in contexts for b in range(256)]
+    grams = spark.createDataFrame([*counted.itertuples(index=False, name=None), *asked], "gram long, uses long, count long")
+    scores = language_model.score_grams(grams.groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))).toPandas()
+    for c in contexts:
+        mine = scores.score[scores.gram // 256 == c]
+        assert len(mine) == 256 and 0.9 < (10.0**mine).sum() <= 1 + 1e-9
+
+
+@pytest.mark.parametrize("looked_up", [0, 50, 1_000_000])
+def test_byte_scores_count_every_run(documents, rows, looked_up):
+    lower = lambda text: re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+    symbols = {r[0]: b"\xff" * 5 + " ".join(WORD.findall(lower(r[1]))).encode() + b"\xfe" for r in rows}
+    followers = defaultdict(Counter)
+    for i, text in symbols.items():
+        for at in range(5, len(text)) if i % 5 else ():
+            for n in range(6):
+                followers[text[at - n:at]][text[at]] += 1
+
+    def probability(context, byte):
+        result, excluded = 1.0, {}
+        for start in range(6):
+            seen = followers.get(context[start:], {})
+            left = {b: c for b, c in seen.items() if b not in excluded}
+            if byte in left:
+                return result * (left[byte] - 0.3) / sum(left.values())
+            result *= 0.3 * len(left) / sum(left.values()) if left else 1
+            excluded = seen
+        return result / 257
+
+    result = language_model.score_documents(documents, "doc_id % 5 = 0", looked_up).toPandas().set_index("doc_id").score
+    for i, text in symbols.items():
+        assert result[i] == pytest.approx(sum(math.log10(probability(text[at - 5:at], text[at])) for at in range(5, len(text))))
 
 
 EMPTY = {

@@ -62,32 +62,60 @@ def fillings(room: int, counts: np.ndarray, steps: int) -> Iterator[tuple[int, l
             return
 
 
+def completions(room: int, counts: np.ndarray, waste: int) -> Iterator[tuple[int, list[int]]]:
+    """Every way to fill `room` from the counted lengths with at most `waste` left, as (waste, lengths), least waste first."""
+    lengths = [(int(x), int(counts[x])) for x in np.flatnonzero(counts[: room + 1])]
+    sums = [1]  # bit s of sums[i]: the i shortest lengths can add up to s
+    for x, n in lengths:
+        reached = sums[-1]
+        for k in range(1, min(n, room // x) + 1):
+            reached |= sums[-1] << k * x
+        sums.append(reached & (1 << room + 1) - 1)
+
+    def exact(shortest: int, total: int) -> Iterator[list[int]]:
+        if not total:
+            yield []
+        for i in range(shortest if total else 0, 0, -1):
+            x, n = lengths[i - 1]
+            for k in range(min(n, total // x), 0, -1):
+                if sums[i - 1] >> total - k * x & 1:
+                    yield from ([x] * k + rest for rest in exact(i - 1, total - k * x))
+
+    for left in range(min(waste, room) + 1):
+        if sums[-1] >> room - left & 1:
+            yield from ((left, chosen) for chosen in exact(len(lengths), room - left))
+
+
 def repack(lengths: list[int], bins: int, capacity: int) -> list[list[int]] | None:
     """The lengths in at most `bins` bins, or None if the bounded search finds no way.
 
-    Branch and bound around the largest length left: its fillings in turn, as long as the waste so far leaves enough room.
+    Branch and bound around the largest length left: all its fillings in turn that leave enough room for the rest, except
+    those that a further length would fit into.  What is left is tried only once, however it came about.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
-    spare, budget = bins * capacity - sum(lengths), [STEPS_PER_REPACK]
+    spare, budget, failed = bins * capacity - sum(lengths), [STEPS_PER_REPACK], set()
 
     def place(spare: int, bins: int) -> list[list[int]] | None:
         if not counts.any():
             return []
-        if bins == 0 or budget[0] <= 0:
+        state = counts.tobytes()
+        if bins == 0 or budget[0] <= 0 or state in failed:
             return None
         largest = int(np.flatnonzero(counts)[-1])
         counts[largest] -= 1
-        for waste, rest in reversed(list(fillings(capacity - largest, counts, 200))):
-            budget[0] -= 200
-            if waste > spare:
+        budget[0] -= np.count_nonzero(counts)
+        for waste, rest in completions(capacity - largest, counts, spare):
+            budget[0] -= 1
+            if budget[0] <= 0:
                 break
             np.subtract.at(counts, rest, 1)
-            found = place(spare - waste, bins - 1)
+            found = None if counts[: waste + 1].any() else place(spare - waste, bins - 1)
             np.add.at(counts, rest, 1)
             if found is not None:
                 counts[largest] += 1
                 return [[largest, *rest], *found]
         counts[largest] += 1
+        failed.add(state)
         return None
 
     return place(spare, bins) if spare >= 0 else None

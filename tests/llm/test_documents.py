@@ -131,6 +131,11 @@ def test_packing_reaches_the_lower_bound_where_it_can():
     assert sum(times for _, times in plan) == math.ceil(lengths.sum() / 1024)
 
 
+def test_packing_tries_equally_good_fillings():
+    plan = packing.pack_lengths(Counter([50, 49, 49, 33, 33, 33, 30, 20, 2, 1]), 100)
+    assert sum(times for _, times in plan) == 3
+
+
 def test_mix_meets_targets(documents, rows):
     shares = mixing.mixture_shares(documents, [5.0, 2.0, 1.0], 3).toPandas()
     assert len(shares) == len(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import jobs, mixing, near_duplicates, packing, quality, repeated_passages
-from ledgerlens.llm.tables import lookup, whole_row, written
+from ledgerlens.llm.tables import lookup, row_key, whole_row, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,11 +20,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.score_quality(measured, labels).filter(F.col("score") >= jobs.REJECT_BELOW).select("_row.*")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """(_row, _id): one row per doc_id and text.  _id is the doc_id or, where rows share that or lack it, a hash of both."""
+    repeated = written(docs.groupBy(F.col("doc_id").alias("_repeated")).count().filter("count > 1 or _repeated is null").select("_repeated"), "repeated-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    single = docs.join(repeated, same, "left_anti").select(whole_row(), F.col("doc_id").cast("long").alias("_id"))
+    shared = docs.join(repeated, same, "left_semi").select(whole_row(), *row_key("doc_id", "text")).dropDuplicates(["_k1", "_k2"])
+    return single.unionByName(shared.select("_row", F.col("_k1").alias("_id")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
-    dropped = groups.filter("not kept").select("doc_id")
-    return docs.join(lookup(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles, and one row per doc_id and text."""
+    documents = distinct_documents(docs)
+    groups = near_duplicates.near_duplicate_groups(documents.select(F.col("_id").alias("doc_id"), "_row.text"), width=5, percent=80)
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("_id"))
+    return documents.join(lookup(dropped), "_id", "left_anti").select("_row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import jobs, language_model, mixing, near_duplicates, packing, quality, repeated_passages, sharding, token_store
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -237,6 +238,17 @@ def test_null_and_repeated_ids(spark, name):
     assert EMPTY[name](odd).count() == 4
 
 
+def test_pipeline_keeps_one_row_of_repeated_documents(spark):
+    """Made-up texts: a row given twice, and an id shared by a near copy and a text of its own."""
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (1, first), (2, second), (3, second + " more"), (3, third), (None, third + " more")]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text), "", "") for i, text in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    starts = sorted(r.text[0] for r in corpus_pipeline.drop_repeated_passages(spark, kept, "").collect() if r.text)
+    assert starts == ["a", "b", "c"]
+
+
 def test_tokenizer_path_comes_from_the_environment():
     assert os.path.exists(jobs.tokenizer_file())
 

@@ -3,7 +3,7 @@
 Export files are read as a file stream.  Each micro-batch is normalised like a batch ingest, deduplicated on
 transaction_id and anti-joined with the table, so a batch replayed after a failure inserts nothing twice and late
 rows (exported days after their block) are simply inserted when they land.  The checkpoint records which files
-were consumed.  A batch takes many files, and of the table only the networks and the time range of its rows are read.
+were consumed.  A batch takes many files, since each checks its ids against the whole table.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ def stream_transfers(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = 1000,
+    range_column: str | None = None,
 ) -> DataFrame:
-    """Consume every landed file (availableNow) into ``table``; returns the table afterwards."""
+    """Consume every landed file (availableNow) into ``table``; returns the table afterwards.
+
+    ``range_column`` may name a time that equal ids are known to share; only that range of the table is then checked.
+    """
     reader = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_glob)
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column="block_timestamp")
+        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column=range_column)
 
     query = (
         raw.writeStream.foreachBatch(insert_batch)

@@ -97,3 +97,16 @@ def test_stream_ingest_equals_batch_ingest_across_restart(spark, data_dir, tmp_p
     expected = transfers.drop_incomplete(transfers.eth_transfers(src)).dropDuplicates(["transaction_id"])
     assert got.count() == expected.count() == got.select("transaction_id").distinct().count()
     assert got.select(*schemas.TRANSFER_COLUMNS).exceptAll(expected).count() == 0
+
+
+def test_stream_skips_known_ids_exported_with_another_time(spark, data_dir, tmp_path):
+    landing, table = str(tmp_path / "landing"), "stream_again.transfers"
+    first = raw.read_eth(spark, [f"{data_dir}/eth_transactions.parquet"]).limit(50).localCheckpoint()
+    spark.sql("CREATE DATABASE IF NOT EXISTS stream_again")
+    tables.create_table(spark, table, schemas.TRANSFER_SCHEMA, str(tmp_path / "table"))
+    counts = []
+    for days in (0, 4_000):
+        later = F.col("block_timestamp") + F.make_dt_interval(F.lit(days))
+        first.withColumn("block_timestamp", later.cast(first.schema["block_timestamp"].dataType)).write.mode("append").parquet(landing)
+        counts.append(incremental.stream_transfers(spark, landing, schemas.ETH_MERGED_SCHEMA, transfers.eth_transfers, table, str(tmp_path / "ckpt")).count())
+    assert counts[0] == counts[1] > 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import workspace
 from ledgerlens.llm import (
-    embedding_duplicates, language_model, mixing, near_duplicates, nearest_neighbours, packing, quality, repeated_passages, sharding, token_store,
+    embedding_duplicates, language_model, mixing, near_duplicates, nearest_neighbours, packing, phrase_fingerprints, phrase_mining, quality, repeated_passages,
+    sharding, token_store, whitening,
 )
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -79,3 +80,18 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under models learned from nine tenths of them."""
     return language_model.score_documents(_read(spark, data_dir, "documents"), HELD_OUT.format(n=10))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's phrase fingerprint, and how alike it stays when half the text is replaced."""
+    return phrase_fingerprints.compare_with_edits(_read(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest uncorrelated components of every embedding, taken in steps of 1/64."""
+    return whitening.whitened_components(_read(spark, data_dir, "embeddings"), components=16, steps=64, origin=1_000_000)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of 2 to 5 words in each language, among phrases that occur 100 times or more."""
+    return phrase_mining.top_phrases(phrase_mining.mine_phrases(_read(spark, data_dir, "documents"), least=100, longest=5), 2_000)

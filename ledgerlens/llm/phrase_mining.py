@@ -28,6 +28,7 @@ from ledgerlens.llm.text_arrays import SLICE_BYTES, lower_ascii, mix, span_hashe
 BITMAP_BITS = 1 << 27
 BUCKET_BITS = 1 << 15  # bits in each value of Spark's bitmap aggregate
 HELD_PAIRS = 2_000_000
+RANKED_PARTS = 1024
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
@@ -190,19 +191,11 @@ def stream_counts(phrases: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def mine_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
-    """(lang, phrase, a, l, r, n, score): phrases of 2 to `longest` words that occur at least `least` times.
-
-    Texts are read in lower case (A-Z only) and cut at punctuation and line ends; no phrase crosses such a cut.  a counts the
-    phrase, n all words of the language.  Cutting a phrase in two gives parts that occur l and r times, and the score
-    floor(1000 * a * n / (l * r)); the cut with the lowest score counts, the first of several.  A phrase that only ever
-    occurs inside one longer phrase is left out.
+def score_phrases(phrases: DataFrame, longest: int) -> DataFrame:
+    """(lang, phrase, a, l, r, n, score) of the phrases of 2 words and more, without those that only occur inside a longer one.
 
-    Null texts have no words; rows without a language belong to `und`; repeated rows count each time.  Other columns are
-    ignored.  Without frequent phrases the result is empty.
+    `phrases` are as `count_phrases` gives them.
     """
-    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    phrases = written(count_phrases(texts, least, longest), "phrase-counts")
     front = stream_counts(phrases, longest)
     back = stream_counts(phrases.withColumn("words", F.reverse("words")), longest)
     back = back.select("lang", F.reverse("words").alias("words"), F.col("parts").alias("_endings"), F.col("longer").alias("_longer_before"))
@@ -220,7 +213,28 @@ def mine_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> Da
     return kept.select("lang", F.array_join("words", " ").alias("phrase"), F.col("count").alias("a"), "n", lowest).select("lang", "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")
 
 
+def mine_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
+    """(lang, phrase, a, l, r, n, score): phrases of 2 to `longest` words that occur at least `least` times.
+
+    Texts are read in lower case (A-Z only) and cut at punctuation and line ends; no phrase crosses such a cut.  a counts the
+    phrase, n all words of the language.  Cutting a phrase in two gives parts that occur l and r times, and the score
+    floor(1000 * a * n / (l * r)); the cut with the lowest score counts, the first of several.  A phrase that only ever
+    occurs inside one longer phrase is left out.
+
+    Null texts have no words; rows without a language belong to `und`; repeated rows count each time.  Other columns are
+    ignored.  Without frequent phrases the result is empty.
+    """
+    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    return score_phrases(written(count_phrases(texts, least, longest), "phrase-counts"), longest)
+
+
 def top_phrases(phrases: DataFrame, rows: int) -> DataFrame:
-    """The `rows` highest-scoring phrases of each language with their rank from 1; ties go to the more frequent, then by text."""
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= rows).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    """The `rows` highest-scoring phrases of each language with their rank from 1; ties go to the more frequent, then by text.
+
+    The best of each of RANKED_PARTS parts of a language are found first, so that no task ranks a whole language.
+    """
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    for group in (["lang", part], ["lang"]):
+        phrases = phrases.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= rows)
+    return phrases.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

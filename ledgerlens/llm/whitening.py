@@ -167,7 +167,7 @@ def whiten(vectors: DataFrame, model: Whitening, key: str) -> DataFrame:
             offsets = pa.array(np.arange(len(x) + 1) * weights.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays([batch[key], pa.array(wrapped, mask=exceeds), pa.ListArray.from_arrays(offsets, pa.array(parts.reshape(-1)))], names=[key, "deviation", "whitened"])
 
-    schema = vectors.select(key, F.lit(0).cast("long").alias("deviation"), F.array().cast("array<double>").alias("whitened")).schema
+    schema = vectors.select(key, F.lit(None).cast("long").alias("deviation"), F.array().cast("array<double>").alias("whitened")).schema
     return vectors.select(key, "x").mapInArrow(apply, schema)
 
 

@@ -151,6 +151,24 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.withColumn(name, result).drop("_part", "_lag", "_rn", "_carry")
 
 
+def totals_before(df: DataFrame, keys: Sequence[str], order: str, totals: dict[str, str], last: str) -> DataFrame:
+    """Per row, sums over all rows of its key with a smaller ``order``, and the largest such ``order`` as ``last``.
+
+    ``totals`` maps new names to the columns they add up.  ``order`` must be unique within a key.  As in
+    ``previous_in_order``, a hot key spans many partitions, and each takes over the totals of those before it.  Without
+    earlier rows sums are 0 and ``last`` is NULL.
+    """
+    keys = list(keys)
+    ranged = range_parts(df, [*keys, order])
+    earlier = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.select("*", *[F.sum(c).over(earlier).alias(f"_here_{n}") for n, c in totals.items()], F.max(order).over(earlier).alias("_here"))
+    per_part = ranged.groupBy("_part", *keys).agg(*[F.sum(c).alias(f"_sum_{n}") for n, c in totals.items()], F.max(order).alias("_latest"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select("_part", *keys, *[F.sum(f"_sum_{n}").over(before).alias(f"_carried_{n}") for n in totals], F.max("_latest").over(before).alias("_carried"))
+    added = [(F.coalesce(f"_here_{n}", F.lit(0)) + F.coalesce(f"_carried_{n}", F.lit(0))).alias(n) for n in totals]
+    return summed.join(carried, ["_part", *keys]).select(*df.columns, *added, F.coalesce("_here", "_carried").alias(last))
+
+
 def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos") -> DataFrame:
     """Every row's 0-based position in one total order over the whole frame, computed without a single-task sort.
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas, workspace
-from ledgerlens.operators import encoding, evaluation, lof, pca, sampling, scaling
+from ledgerlens.operators import encoding, evaluation, history, lof, networks, pca, sampling, scaling
 from ledgerlens.operators import features as FX
 from ledgerlens.operators import transfers as T
 from ledgerlens.operators import wallets as W
-from ledgerlens.plans import detection, ingest, profiles, workflow
+from ledgerlens.plans import audit, detection, ingest, profiles, workflow
 from ledgerlens.sources import labelled, raw, tables
 from ledgerlens.streaming import feeds, incremental
 
@@ -125,6 +125,11 @@ def export_transfer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.export_transfer_sets(spark, exports(data_dir), workspace.fresh_folder(spark, "transfer-sets"))
 
 
+def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every raw row, by network and day; incomplete rows go to a quarantine folder."""
+    return audit.audit_ingest(spark, exports(data_dir), workspace.fresh_folder(spark, "quarantine"))
+
+
 # ---- wallets -----------------------------------------------------------------------------------------------
 
 
@@ -199,6 +204,16 @@ def wallet_profiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.wallet_profiles(kept(spark, data_dir), median="approx")
 
 
+def cluster_btc_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bitcoin addresses grouped by common owner."""
+    return networks.common_owners(raw.read_btc(spark, exports(data_dir).btc))
+
+
+def trace_scam_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transfers every wallet reached by scam money lies from the nearest scam wallet."""
+    return networks.scam_trail(scan_labelled_csv(spark, data_dir))
+
+
 def labelled_wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.fresh_folder(spark, "labelled-profiles")
     tables.overwrite_parquet(W.wallet_profiles(complete_labelled(spark, data_dir)), out, skip_empty=False)
@@ -239,6 +254,11 @@ def enrich_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.enrich_receiver(transfers, _profiles_once(spark, transfers))
 
 
+def transfer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each transfer's wallets before it happened."""
+    return history.history_features(workspace.stored(kept(spark, data_dir), "kept-transfers"))
+
+
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = kept(spark, data_dir).select("transaction_id", *schemas.TRANSFER_NUMERIC)
     return scaling.robust_scale(frame, schemas.TRANSFER_NUMERIC, by=None, exact=False)
@@ -438,6 +458,11 @@ def stream_btc_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_into_new_table(spark, glob, schemas.BTC_RAW_SCHEMA, T.btc_transfers)
 
 
+def stream_feed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers table, kept current from the live latest-block feed."""
+    return _stream_into_new_table(spark, f"{data_dir.rstrip('/')}/eth_block_polls*.parquet", POLL_SCHEMA, feeds.feed_transfers)
+
+
 # ---- stage tables and sinks --------------------------------------------------------------------------------
 
 

@@ -7,6 +7,8 @@ transaction hash and input/output positions, so re-ingesting the same raw rows n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from ledgerlens.functions.columns import WEI_PER_ETHER, transfer_id
 POSITION_COLUMNS = ["input_position", "output_position"]
 
 
-def _eth_amounts(raw: DataFrame, network: Column) -> list[Column]:
+def eth_columns(raw: DataFrame, network: Column) -> list[Column]:
+    """The 13 transfer columns of a raw Ethereum row."""
     # Fee uses the gas limit times the offered price, as the profiles downstream expect.
     fee = F.col("gas") * (F.col("gas_price") / F.lit(WEI_PER_ETHER))
     moved = F.col("value") / F.lit(WEI_PER_ETHER)
@@ -38,13 +41,14 @@ def _eth_amounts(raw: DataFrame, network: Column) -> list[Column]:
     ]
 
 
-def eth_transfers(raw: DataFrame, with_positions: bool = False) -> DataFrame:
+def eth_transfers(raw: DataFrame, with_positions: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One transfer per raw Ethereum row with value > 0 (token and contract calls move no ether).
 
-    NULL receivers and NULL gas prices stay (the latter give a NULL fee); repeated rows stay and share an id.
+    NULL receivers and NULL gas prices stay (the latter give a NULL fee); repeated rows stay and share an id.  ``keep`` names
+    raw columns to carry along.
     """
     network = F.lit(schemas.NETWORK_ETHEREUM)
-    out = raw.where(F.col("value") > 0).select(*_eth_amounts(raw, network))
+    out = raw.where(F.col("value") > 0).select(*eth_columns(raw, network), *keep)
     if with_positions:
         out = out.withColumns({"input_position": F.lit(0), "output_position": F.lit(0)})
     return out
@@ -115,7 +119,7 @@ def labelled_transfers(parsed: DataFrame) -> DataFrame:
         .when((scam_from == 0) & (scam_to == 0), F.lit(False))
         .otherwise(F.lit(None).cast("boolean"))
     )
-    return parsed.select(*_eth_amounts(parsed, network), label.alias("label"))
+    return parsed.select(*eth_columns(parsed, network), label.alias("label"))
 
 
 def drop_incomplete(frame: DataFrame, subset: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
+from ledgerlens.functions.columns import hex_bigint, hex_double
+from ledgerlens.operators.transfers import drop_incomplete, eth_transfers
 
+LAST_SECOND = 253_402_300_800  # the year 10000, where timestamps end
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 MAX_ROWS_PER_FILE = 5000
 BTC_FEED_AS_SENT = T.StructType([T.StructField("txs", T.ArrayType(T.StructType([
@@ -20,14 +23,34 @@ BTC_FEED_AS_SENT = T.StructType([T.StructField("txs", T.ArrayType(T.StructType([
 ])))])
 
 
+def _feed_transactions(polls: DataFrame, *keep: str) -> DataFrame:
+    """Each transaction of each latest-block response with its position, the block's timestamp text and the columns to keep."""
+    parsed = polls.select(*keep, F.from_json("body", schemas.ETH_FEED_BODY_SCHEMA, JSON_OPTIONS).alias("b"))
+    rows = parsed.where(F.col("b.result").isNotNull()).select(*keep, F.col("b.result.timestamp").alias("timestamp"), F.posexplode("b.result.transactions").alias("position", "tx"))
+    return rows.select(*keep, "position", *[F.col("tx").getField(c).alias(c) for c in schemas.ETH_FEED_TX_SCHEMA.fieldNames()], "timestamp")
+
+
 def eth_feed_rows(polls: DataFrame) -> DataFrame:
     """One row per transaction of each latest-block response, with the block's timestamp text in ``timestamp``."""
-    parsed = polls.select(F.from_json("body", schemas.ETH_FEED_BODY_SCHEMA, JSON_OPTIONS).alias("b"))
-    blocks = parsed.where(F.col("b.result").isNotNull()).select(
-        F.col("b.result.timestamp").alias("timestamp"), F.col("b.result.transactions").alias("txs")
+    return _feed_transactions(polls).drop("position")
+
+
+def feed_transfers(polls: DataFrame) -> DataFrame:
+    """Complete transfers of latest-block responses, one per transaction_id, by the same rules and ids as from the export.
+
+    Quantities are hex texts of any length; one that cannot be read leaves the transfer incomplete, and so out.  If responses
+    disagree about a transaction, the first complete transfer by poll_id and position stays.
+    """
+    seconds = hex_bigint(F.col("timestamp"))
+    raw = _feed_transactions(polls, "poll_id").select(
+        "poll_id", "position", "hash", F.col("from").alias("from_address"), F.col("to").alias("to_address"),
+        hex_double(F.col("value")).alias("value"), hex_double(F.col("gas")).alias("gas"), hex_double(F.col("gasPrice")).alias("gas_price"),
+        hex_bigint(F.col("blockNumber")).alias("block_number"), hex_bigint(F.col("transactionIndex")).alias("transaction_index"),
+        F.when(seconds < LAST_SECOND, F.timestamp_seconds(seconds)).alias("block_timestamp"),
     )
-    rows = blocks.select("timestamp", F.explode("txs").alias("tx"))
-    return rows.select(*[F.col("tx").getField(c).alias(c) for c in schemas.ETH_FEED_TX_SCHEMA.fieldNames()], "timestamp")
+    complete = drop_incomplete(eth_transfers(raw, keep=["poll_id", "position"]))
+    first = F.min_by(F.struct(*schemas.TRANSFER_COLUMNS), F.struct("poll_id", "position")).alias("first")
+    return complete.groupBy(F.col("transaction_id").alias("id")).agg(first).select("first.*")
 
 
 def btc_feed_rows(polls: DataFrame) -> DataFrame:

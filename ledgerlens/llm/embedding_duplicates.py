@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import written
 from ledgerlens.llm.vector_tiles import sample_matrix, tiles, unpack, usable
+from ledgerlens.operators.networks import connected_components
 
 TILE = 1_024
 LEADING = (16, 32)

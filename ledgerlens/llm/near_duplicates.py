@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import lookup, written
 from ledgerlens.llm.text_arrays import lower_ascii, mix, powers, rolling_hashes, span_hashes, text_bytes, text_slices, window_rows, word_spans
+from ledgerlens.operators.networks import connected_components
 
 BANDS, LANES = 25, 4
 REGISTERS = BANDS * LANES

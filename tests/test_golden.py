@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import encoding, evaluation, lof, scaling, transfers, wallets
+from ledgerlens.operators import encoding, evaluation, lof, neighbours, scaling, transfers, wallets
 from ledgerlens.sources import labelled, raw
 
 T0 = dt.datetime(2024, 12, 6, tzinfo=dt.timezone.utc)
@@ -175,8 +175,8 @@ def test_lof_matches_numpy_brute_force_across_blocks(spark, monkeypatch):
     frame = spark.createDataFrame(
         [(f"t{i:04d}", *map(float, p)) for i, p in enumerate(pts)], "transaction_id string, a double, b double, c double"
     )
-    monkeypatch.setattr(lof, "QUERY_BLOCK_ROWS", 37)
-    monkeypatch.setattr(lof, "TRAIN_BLOCK_ROWS", 53)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 37)
+    monkeypatch.setattr(neighbours, "TRAIN_BLOCK_ROWS", 53)
     model = lof.fit_lof(spark, frame, k=7, features=["a", "b", "c"])
     got = lof.fit_summary(model).orderBy("transaction_id").toPandas()
     kdist, lrd, score = brute_force_lof(pts, 7)

@@ -137,20 +137,25 @@ def btc_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.btc_legs(kept(spark, data_dir, (schemas.NETWORK_BITCOIN,)))
 
 
-def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wallet_statistics(kept(spark, data_dir))
+def _stats(spark: SparkSession, data_dir: str, median: str | None = None) -> DataFrame:
+    return W.wallet_statistics(kept(spark, data_dir), median)
+
+
+def _kept_once(spark: SparkSession, data_dir: str, networks=schemas.NETWORKS) -> DataFrame:
+    """The kept transfers stored in the shared folder, for jobs that read them several times."""
+    return workspace.stored(kept(spark, data_dir, networks), "kept-transfers")
 
 
 def wallet_sent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for s in schemas.STATISTICS for c in (f"{s}_sent_value", f"{s}_total_value_for_sender")]
-    return _stats(spark, data_dir).where(F.col("num_sent_transactions") > 0).select(
+    return _stats(spark, data_dir, "exact").where(F.col("num_sent_transactions") > 0).select(
         "network_name", "address", *cols, "num_sent_transactions"
     )
 
 
 def wallet_received_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for s in schemas.STATISTICS for c in (f"{s}_received_value", f"{s}_total_value_for_receiver")]
-    return _stats(spark, data_dir).where(F.col("num_received_transactions") > 0).select(
+    return _stats(spark, data_dir, "exact").where(F.col("num_received_transactions") > 0).select(
         "network_name", "address", *cols, "num_received_transactions"
     )
 
@@ -197,11 +202,11 @@ def transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of every wallet over the kept transfers, without writing a table."""
-    return W.wallet_profiles(kept(spark, data_dir))
+    return W.wallet_profiles(_kept_once(spark, data_dir))
 
 
 def wallet_profiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wallet_profiles(kept(spark, data_dir), median="approx")
+    return W.wallet_profiles(_kept_once(spark, data_dir), median="approx")
 
 
 def cluster_btc_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +221,8 @@ def trace_scam_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.fresh_folder(spark, "labelled-profiles")
-    tables.overwrite_parquet(W.wallet_profiles(complete_labelled(spark, data_dir)), out, skip_empty=False)
+    transfers = workspace.stored(complete_labelled(spark, data_dir), "labelled-transfers")
+    tables.overwrite_parquet(W.wallet_profiles(transfers), out, skip_empty=False)
     return spark.read.parquet(out)
 
 
@@ -245,18 +251,18 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    transfers = workspace.stored(kept(spark, data_dir), "kept-transfers")
+    transfers = _kept_once(spark, data_dir)
     return FX.enrich_sender(transfers, _profiles_once(spark, transfers))
 
 
 def enrich_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    transfers = workspace.stored(kept(spark, data_dir), "kept-transfers")
+    transfers = _kept_once(spark, data_dir)
     return FX.enrich_receiver(transfers, _profiles_once(spark, transfers))
 
 
 def transfer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each transfer's wallets before it happened."""
-    return history.history_features(workspace.stored(kept(spark, data_dir), "kept-transfers"))
+    return history.history_features(_kept_once(spark, data_dir))
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +292,7 @@ def scale_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.scale_profiles(_profiles_once(spark, kept(spark, data_dir))).select(*schemas.PROFILE_COLUMNS)
+    return FX.scale_profiles(_profiles_once(spark, _kept_once(spark, data_dir))).select(*schemas.PROFILE_COLUMNS)
 
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +317,7 @@ def features_with_id(spark: SparkSession, data_dir: str, networks=schemas.NETWOR
 
     Everything is scaled and profiled per network, so a network's rows are the same whichever others are chosen.
     """
-    transfers = workspace.stored(kept(spark, data_dir, networks), "kept-transfers")
+    transfers = _kept_once(spark, data_dir, networks)
     return FX.feature_matrix(transfers, _profiles_once(spark, transfers), keep=["transaction_id"])
 
 
@@ -338,12 +344,12 @@ def training_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 
 def latest_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.latest_per_network(kept(spark, data_dir))
+    return sampling.latest_per_network([kept(spark, data_dir, (network,)) for network in schemas.NETWORKS])
 
 
 def _pca(spark: SparkSession, data_dir: str):
     workspace.ensure_checkpoint_dir(spark)
-    newest = workspace.stored(sampling.latest_per_network(kept(spark, data_dir)), "newest-transfers")
+    newest = workspace.stored(latest_per_network(spark, data_dir), "newest-transfers")
     inputs = pca.pca_inputs(newest).checkpoint()
     return inputs, pca.fit_pca(inputs)
 
@@ -507,7 +513,7 @@ def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{database}.{tables.PROFILES_TABLE}"
     tables.create_table(spark, table, schemas.PROFILE_SCHEMA, f"{root}/{tables.PROFILES_TABLE}")
     workspace.ensure_checkpoint_dir(spark)
-    every = W.wallet_profiles(kept(spark, data_dir)).checkpoint()
+    every = W.wallet_profiles(_kept_once(spark, data_dir)).checkpoint()
     tables.replace_contents(spark, table, every.where(F.col("network_name") == schemas.NETWORK_BITCOIN))
     tables.replace_contents(spark, table, every.where(F.col("network_name") == schemas.NETWORK_ETHEREUM))
     return spark.table(table).select(*schemas.PROFILE_COLUMNS)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens import schemas
+from ledgerlens import schemas, workspace
 from ledgerlens.functions.columns import epoch_seconds, ratio_or_zero
 from ledgerlens.functions.order_stats import interpolated_quantile, lowest_mode, previous_in_order, value_counts
 
@@ -189,23 +189,26 @@ def _derived(direction: str) -> dict[str, Column]:
     }
 
 
-def wallet_statistics(transfers: DataFrame, median: str = "exact") -> DataFrame:
+def wallet_statistics(transfers: DataFrame, median: str | None = "exact") -> DataFrame:
     """Both directions' statistics, fees, gap sums and activity span per (network, address), nothing filled.
 
     A direction the wallet never used is NULL; a single-leg direction has NULL stddev and mean gap.
-    ``median`` is 'exact' (distributed exact ranks) or 'approx' (bounded-memory sketch).
+    ``median`` is 'exact' (distributed exact ranks) or 'approx' (bounded-memory sketch); None leaves out medians and modes,
+    which is one plain aggregate.  Otherwise legs are stored first, since two aggregates read them.
     """
     legs = wallet_legs(transfers)
-    plain = _plain_aggregates(legs)
-    centre = _medians_and_modes(legs, median)
-    joined = plain.join(centre, KEYS, "left")
+    if median is None:
+        joined, columns = _plain_aggregates(legs), [c for c in schemas.statistic_columns() if not c.startswith(("median_", "mode_"))]
+    else:
+        legs = workspace.stored(legs, "wallet-legs")
+        joined, columns = _plain_aggregates(legs).join(_medians_and_modes(legs, median), KEYS, "left"), schemas.statistic_columns()
     derived = _derived(OUT) | _derived(IN)
     activity = (
         epoch_seconds(F.col("last_transaction_timestamp")) - epoch_seconds(F.col("first_transaction_timestamp"))
     ).alias("activity_duration")
     return joined.select(
         *KEYS,
-        *schemas.statistic_columns(),
+        *columns,
         *[expr.alias(name) for name, expr in derived.items()],
         *schemas.FEE_COLUMNS,
         activity,

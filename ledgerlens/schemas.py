@@ -120,7 +120,6 @@ TRANSFER_NUMERIC = [
 TRANSFER_AMOUNTS = ["fee", "total_transferred_value", "total_input_value", "sent_value", "received_value"]
 TRANSFER_IDENTIFIERS = ["transaction_id", "transaction_hash", "sender_address", "receiver_address"]
 
-LABELLED_TRANSFER_SCHEMA = T.StructType(TRANSFER_SCHEMA.fields + [T.StructField("label", T.BooleanType())])
 
 # Wallet profile columns, generated from statistic x measure x direction.
 STATISTICS = ["avg", "sum", "min", "max", "median", "mode", "stddev"]
@@ -183,12 +182,11 @@ PROFILE_DDL = ", ".join(f"{c} {_profile_type(c)}" for c in PROFILE_COLUMNS)
 PROFILE_SCHEMA = flat(PROFILE_DDL)
 
 # Enriched transfers and the model-ready feature matrix.
-PROFILE_GROUPS_2_TO_6 = PROFILE_COLUMNS[2 : PROFILE_COLUMNS.index("activity_duration")]
+PROFILE_MEASURES = PROFILE_COLUMNS[2 : PROFILE_COLUMNS.index("activity_duration")]
 SENDER_ACTIVITY = [f"{c}_for_sender" for c in ACTIVITY_COLUMNS]
 RECEIVER_ACTIVITY = [f"{c}_for_receiver" for c in ACTIVITY_COLUMNS]
-ENRICHED_COLUMNS = TRANSFER_COLUMNS + PROFILE_GROUPS_2_TO_6 + SENDER_ACTIVITY + RECEIVER_ACTIVITY + DEGREE_COLUMNS
+ENRICHED_COLUMNS = TRANSFER_COLUMNS + PROFILE_MEASURES + SENDER_ACTIVITY + RECEIVER_ACTIVITY + DEGREE_COLUMNS
 FEATURE_COLUMNS = [c for c in ENRICHED_COLUMNS if c not in TRANSFER_IDENTIFIERS]
-FEATURE_NUMERIC = [c for c in FEATURE_COLUMNS if c != "network_name"]
 FEATURE_DDL = ", ".join(f"{c} {'BOOLEAN' if c == 'network_name' else 'FLOAT'}" for c in FEATURE_COLUMNS)
 FEATURE_SCHEMA = flat(FEATURE_DDL)
 
@@ -198,10 +196,10 @@ ETH_FEED_TX_SCHEMA = struct(
     [("accessList", _ACCESS_LIST)]
     + [
         (name, "STRING")
-        for name in (
-            "blockHash blockNumber chainId from gas gasPrice hash input maxFeePerGas maxPriorityFeePerGas nonce "
-            "r s to transactionIndex type v value yParity"
-        ).split()
+        for name in [
+            "blockHash", "blockNumber", "chainId", "from", "gas", "gasPrice", "hash", "input", "maxFeePerGas",
+            "maxPriorityFeePerGas", "nonce", "r", "s", "to", "transactionIndex", "type", "v", "value", "yParity",
+        ]
     ]
 )
 ETH_FEED_ROW_SCHEMA = struct(list(zip(ETH_FEED_TX_SCHEMA.fieldNames(), [f.dataType for f in ETH_FEED_TX_SCHEMA]))
@@ -258,4 +256,3 @@ BTC_FEED_TX_SCHEMA = T.StructType(
     ).fields
     + [T.StructField("inputs", T.ArrayType(_FEED_INPUT)), T.StructField("out", T.ArrayType(_FEED_OUTPUT))]
 )
-BTC_FEED_BODY_SCHEMA = struct([("txs", T.ArrayType(BTC_FEED_TX_SCHEMA))])

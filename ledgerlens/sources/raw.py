@@ -39,9 +39,15 @@ def date_range(start: str, end: str) -> tuple[dt.date, dt.date]:
 
 def in_date_range(first: dt.date, last: dt.date, column: str = "date"):
     """Predicate on a 'YYYY-MM-DD' text column compared as calendar dates.  On a date-partitioned layout this is
-    a partition filter, so folders outside the range are never listed for reading."""
+    a partition filter, so folders outside the range are never listed for reading.
+
+    Elsewhere a plain range of texts goes to the files along with it, so that parts of them are skipped.  It holds every way
+    to write a day of the range, with or without leading zeros.
+    """
     day = F.to_date(F.col(column), "yyyy-M-d")
-    return day.between(F.lit(first), F.lit(last))
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    texts = [f"{d.year:04}-{month}-{number}" for d in days for month in (d.month, f"{d.month:02}") for number in (d.day, f"{d.day:02}")]
+    return F.col(column).between(F.lit(min(texts)), F.lit(max(texts))) & day.between(F.lit(first), F.lit(last))
 
 
 def read_eth(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

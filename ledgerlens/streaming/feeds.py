@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens import schemas
+from ledgerlens import schemas, workspace
 from ledgerlens.functions.columns import hex_bigint, hex_double
 from ledgerlens.operators.transfers import drop_incomplete, eth_transfers
 
@@ -98,7 +98,8 @@ def codec_sizes(spark: SparkSession, feeds: dict[str, DataFrame], root: str, cod
     length of each row serialised as one JSON object.
     """
     results = []
-    for network, rows in feeds.items():
+    for network, parsed in feeds.items():
+        rows = workspace.stored(parsed, "feed-rows")  # parsed once, written once per codec
         serialised = rows.select(F.octet_length(F.to_json(F.struct(*rows.columns))).alias("n"))
         json_bytes = serialised.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("b")).first()["b"]
         for codec in codecs:

@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs fast at scale."""
 
+import pytest
+
 from ledgerlens import jobs
 from ledgerlens.operators import transfers, wallets
 from ledgerlens.sources import raw
@@ -30,3 +32,31 @@ def test_profiles_and_features_stay_in_the_jvm(spark, data_dir):
 def test_value_filter_reaches_the_ethereum_scan(spark, data_dir):
     plan = executed(jobs.eth_transfers(spark, data_dir))
     assert "PushedFilters: [IsNotNull(value), GreaterThan(value,0.0)]" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.wallet_fee_stats, jobs.wallet_velocity, jobs.wallet_activity_span, jobs.wallet_gap_stats])
+def test_plain_wallet_statistics_compute_no_median(spark, data_dir, job):
+    """Medians need their own jobs, which would start as soon as they are planned."""
+    spark.sparkContext.setJobGroup(job.__name__, "")
+    try:
+        plan = executed(job(spark, data_dir))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert plan.count("btc_transactions.parquet") == 2  # the plain legs and the collapsed Bitcoin ones
+
+
+def test_profiles_read_each_export_once(spark, data_dir):
+    plan = executed(jobs.wallet_profiles(spark, data_dir))
+    assert "btc_transactions.parquet" not in plan and "eth_transactions.parquet" not in plan
+
+
+def test_newest_transfers_read_only_their_network(spark, data_dir):
+    plan = executed(jobs.latest_per_network(spark, data_dir))
+    assert plan.count("btc_transactions.parquet") == 1
+
+
+def test_date_range_reaches_plain_files(spark, data_dir):
+    frame = jobs.scan_date_range(spark, data_dir, "2024-11-9", "2024-11-10")
+    assert "GreaterThanOrEqual(date,2024-11-09), LessThanOrEqual(date,2024-11-9)" in executed(frame)
+    assert {r.date for r in frame.select("date").distinct().collect()} == {"2024-11-09", "2024-11-10"}

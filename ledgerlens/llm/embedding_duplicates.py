@@ -69,8 +69,9 @@ def embedding_links(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing.  Groups of copies are counted
     within each pair of tiles and reported as at most one link per vector, never as all their pairs.  All usable vectors
-    must have one length.  Repeated ids count as separate vectors that share one result row each.
+    must have one length.  Repeated rows count once and give one row; different vectors under one id share their links.
     """
+    embeddings = written(embeddings.select("vec_id", "embedding").distinct(), "distinct-vectors")
     vectors = embeddings.filter(usable("embedding")).filter("vec_id is not null").select("vec_id", "embedding")
     sample = sample_matrix(vectors, "vec_id", "embedding")
     if not len(sample):

@@ -78,9 +78,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10) ->
 
     Rotations and radius come from a bounded sample; every vector is indexed.  A query that finds fewer than k is asked
     again with a radius that holds every code.  Ties go to the smaller vec_id.  Vectors that are null, zero or hold a null
-    or non-finite component take no part; the others must have one length.
+    or non-finite component take no part; the others must have one length.  Repeated rows count once.
     """
-    vectors = embeddings.filter(usable("embedding")).filter("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("_asked"))
+    usable_rows = embeddings.filter(usable("embedding")).filter("vec_id is not null")
+    named = usable_rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("_asked"))
+    vectors = written(named.dropDuplicates(["vec_id", "embedding"]), "distinct-vectors")
     sample = sample_matrix(vectors, "vec_id", "embedding")
     empty = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not len(sample):

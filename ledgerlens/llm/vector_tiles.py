@@ -33,6 +33,8 @@ def stack(batch: pa.RecordBatch, vector: str, dims: int) -> np.ndarray:
 def tiles(vectors: DataFrame, key: str, vector: str, dims: int, size: int, lead: np.ndarray | None = None) -> DataFrame:
     """(tile, n, low, high, ids, data): tiles numbered from 0, each of up to `size` vectors as packed 64-bit values.
 
+    Rows must differ in key or vector.
+
     With a unit vector `lead`, vectors are sorted by their normalised component along it, whose range is low to high.
     """
 
@@ -70,8 +72,8 @@ def tiles(vectors: DataFrame, key: str, vector: str, dims: int, size: int, lead:
         norm = F.sqrt(F.aggregate(F.transform(vector, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), add))
         placed = vectors.select(key, vector, (dot / norm).alias("_order")).repartitionByRange("_order").sortWithinPartitions("_order")
     bundled = written(placed.mapInArrow(bundle, "n long, low double, high double, ids binary, data binary"), "tiles")
-    numbers = bundled.select("low", F.xxhash64("ids").alias("_ids")).withColumn("tile", F.row_number().over(Window.orderBy("low", "_ids")) - 1)
-    return written(bundled.withColumn("_ids", F.xxhash64("ids")).join(numbers.drop("low"), "_ids").drop("_ids"), "numbered-tiles")
+    numbers = bundled.select("low", F.xxhash64("ids", "data").alias("_ids")).withColumn("tile", F.row_number().over(Window.orderBy("low", "_ids")) - 1)
+    return written(bundled.withColumn("_ids", F.xxhash64("ids", "data")).join(numbers.drop("low"), "_ids").drop("_ids"), "numbered-tiles")
 
 
 def unpack(ids: bytes, data: bytes, dims: int) -> tuple[np.ndarray, np.ndarray]:

@@ -57,3 +57,12 @@ def test_few_and_no_vectors(spark, embeddings):
     assert nearest_neighbours.nearest_neighbours(none, F.lit(True), 10).count() == 0
     assert embedding_duplicates.embedding_links(none).count() == 5
     assert embedding_duplicates.embedding_links(none.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark, embeddings):
+    once = embeddings.filter("vec_id < 420")
+    twice = once.unionByName(once.repartition(2))
+    search = lambda frame: nearest_neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, 10).toPandas().sort_values(["query_id", "rank"])
+    assert search(twice)[["query_id", "rank", "vec_id"]].to_numpy().tolist() == search(once)[["query_id", "rank", "vec_id"]].to_numpy().tolist()
+    links = lambda frame: sorted(tuple(r) for r in embedding_duplicates.embedding_links(frame, 0.9).collect())
+    assert links(twice) == links(once)

@@ -100,13 +100,14 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-def insert_new(spark: SparkSession, table: str, source: DataFrame, key: str = "transaction_id", range_column: str | None = None) -> None:
+def insert_new(spark: SparkSession, table: str, source: DataFrame, key: str = "transaction_id", range_column: str | None = None, small: bool = False) -> None:
     """Append the source rows whose key the table lacks, one row per key; existing rows are never updated.
 
     The source is deduplicated on the key (map-side combined), then anti-joined with the table's keys.  The
     insert commits as one job, so a stopped run leaves no partial rows and a rerun inserts exactly what is
     still missing.  ``range_column`` names a time that equal keys share: of the table, only the networks and the time
-    range of the source rows are then read, which suits small batches into a large table.
+    range of the source rows are then read, which suits small batches into a large table.  ``small`` says that the source is
+    small next to the table: it is stored first, so that it can be sent to the table's keys and these need no shuffle.
     """
     existing = spark.table(table)
     columns = existing.columns
@@ -119,7 +120,11 @@ def insert_new(spark: SparkSession, table: str, source: DataFrame, key: str = "t
         if low is not None:
             first, last = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
             existing = existing.where(F.col(range_column).between(first, last) & F.col(PARTITION_COLUMN).isin(networks))
-    fresh = unique.join(existing.select(key), key, "left_anti")
+    keys = existing.select(key)
+    if small:
+        unique = workspace.stored(unique, "new-rows")
+        keys = keys.join(unique.select(key), key, "left_semi")
+    fresh = unique.join(keys, key, "left_anti")
     fresh.select(*columns).write.insertInto(table)
 
 

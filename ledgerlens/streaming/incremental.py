@@ -37,7 +37,7 @@ def stream_transfers(
     raw = reader.parquet(source_glob)
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column=range_column)
+        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column=range_column, small=True)
 
     query = (
         raw.writeStream.foreachBatch(insert_batch)

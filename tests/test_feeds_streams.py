@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens import schemas
+from ledgerlens import schemas, workspace
 from ledgerlens.operators import transfers
 from ledgerlens.sources import raw, tables
 from ledgerlens.streaming import feeds, incremental
@@ -101,7 +101,7 @@ def test_stream_ingest_equals_batch_ingest_across_restart(spark, data_dir, tmp_p
 
 def test_stream_skips_known_ids_exported_with_another_time(spark, data_dir, tmp_path):
     landing, table = str(tmp_path / "landing"), "stream_again.transfers"
-    first = raw.read_eth(spark, [f"{data_dir}/eth_transactions.parquet"]).limit(50).localCheckpoint()
+    first = workspace.stored(raw.read_eth(spark, [f"{data_dir}/eth_transactions.parquet"]).limit(50), "some-transactions")
     spark.sql("CREATE DATABASE IF NOT EXISTS stream_again")
     tables.create_table(spark, table, schemas.TRANSFER_SCHEMA, str(tmp_path / "table"))
     counts = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,25 @@ from ledgerlens.llm.text_arrays import text_slices
 from ledgerlens.llm.token_encoder import encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-STEPS_PER_FILLING = 3_000
-STEPS_PER_REPACK = 60_000
-TAIL = 48
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How long to search: steps for each filling, steps for packing the last bins again, and how many bins that covers.
+
+    More can only lower the number of sequences; `least_sequences` in the result says how far it could fall at most.
+    """
+
+    per_filling: int = 3_000
+    per_repack: int = 60_000
+    repacked: int = 48
+
+
+def least_bins(counts: np.ndarray, capacity: int) -> int:
+    """No packing of `counts[length]` pieces of each length needs fewer bins: their total must fit, and two pieces longer
+    than half a bin never share one."""
+    total, long = int(np.arange(capacity + 1) @ counts), int(counts[capacity // 2 + 1 :].sum())
+    return max(-(-total // capacity), long)
 
 
 def fillings(room: int, counts: np.ndarray, steps: int) -> Iterator[tuple[int, list[int]]]:
@@ -33,7 +50,7 @@ def fillings(room: int, counts: np.ndarray, steps: int) -> Iterator[tuple[int, l
     """
     left, least, chosen, visited = counts.copy(), room + 1, [], 0
     stack = [(room, room)]
-    while stack and visited < steps:
+    while stack and (visited < steps or least > room):
         space, longest = stack[-1]
         options = np.flatnonzero(left[: min(space, longest) + 1])
         if len(options) and options[-1] > 0:
@@ -86,14 +103,14 @@ def completions(room: int, counts: np.ndarray, waste: int) -> Iterator[tuple[int
             yield from ((left, chosen) for chosen in exact(len(lengths), room - left))
 
 
-def repack(lengths: list[int], bins: int, capacity: int) -> list[list[int]] | None:
-    """The lengths in at most `bins` bins, or None if the bounded search finds no way.
+def repack(lengths: list[int], bins: int, capacity: int, steps: int) -> list[list[int]] | None:
+    """The lengths in at most `bins` bins, or None if a search of that many steps finds no way.
 
     Branch and bound around the largest length left: all its fillings in turn that leave enough room for the rest, except
     those that a further length would fit into.  What is left is tried only once, however it came about.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
-    spare, budget, failed = bins * capacity - sum(lengths), [STEPS_PER_REPACK], set()
+    spare, budget, failed = bins * capacity - sum(lengths), [steps], set()
 
     def place(spare: int, bins: int) -> list[list[int]] | None:
         if not counts.any():
@@ -121,7 +138,7 @@ def repack(lengths: list[int], bins: int, capacity: int) -> list[list[int]] | No
     return place(spare, bins) if spare >= 0 else None
 
 
-def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+def pack_lengths(counts: dict[int, int], capacity: int, effort: Effort = Effort()) -> list[tuple[list[int], int]]:
     """Fillings and how often each is used, for `counts[length]` pieces of each length from 1 to capacity.
 
     Each bin is completed around the largest length left and repeated while its lengths last, so there are at most a few
@@ -130,12 +147,12 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    bound = -(-int(np.arange(capacity + 1) @ left) // capacity)
+    bound = least_bins(left, capacity)
     plan: list[tuple[list[int], int]] = []
     while left.any():
         largest = int(np.flatnonzero(left)[-1])
         left[largest] -= 1
-        *_, (_, rest) = fillings(capacity - largest, left, STEPS_PER_FILLING)
+        *_, (_, rest) = fillings(capacity - largest, left, effort.per_filling)
         left[largest] += 1
         needs = np.bincount([largest, *rest], minlength=capacity + 1)
         used = needs > 0
@@ -145,13 +162,13 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
     spare = sum(n for _, n in plan) - bound
     while spare > 0:
         tail: list[list[int]] = []
-        while plan and len(tail) < TAIL:
+        while plan and len(tail) < effort.repacked:
             lengths, n = plan.pop()
-            take = min(n, TAIL - len(tail))
+            take = min(n, effort.repacked - len(tail))
             tail += [lengths] * take
             if n > take:
                 plan.append((lengths, n - take))
-        better = repack([x for lengths in tail for x in lengths], len(tail) - 1, capacity)
+        better = repack([x for lengths in tail for x in lengths], len(tail) - 1, capacity, effort.per_repack)
         plan += [(lengths, 1) for lengths in better or tail]
         if better is None:
             break
@@ -159,16 +176,18 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
     return plan
 
 
-def pack(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
-    """Add sequence_id and offset: where each piece goes, with no gap between the pieces of a sequence.
+def pack(pieces: DataFrame, length: str, capacity: int, effort: Effort = Effort()) -> DataFrame:
+    """Add sequence_id and offset, where each piece goes, with no gap between the pieces of a sequence, and least_sequences, a
+    number that no packing can fall below.
 
-    Lengths must lie between 1 and capacity.  Columns of those two names are replaced.  Equal rows are separate pieces.  An empty frame stays empty.
+    Lengths must lie between 1 and capacity.  Columns of those names are replaced.  Equal rows are separate pieces.  An empty
+    frame stays empty.
     """
     counts = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}  # at most `capacity` rows
     if any(not x or not 0 < x <= capacity for x in counts):
         raise ValueError(f"{length} must lie between 1 and {capacity}")
     keys, sequences, offsets, taken, sequence = [], [], [], dict.fromkeys(counts, 0), 0
-    for lengths, repeats in pack_lengths(counts, capacity):
+    for lengths, repeats in pack_lengths(counts, capacity, effort):
         at = 0
         for x in lengths:
             keys.append((x << 48) + taken[x])
@@ -190,8 +209,11 @@ def pack(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
     part = F.pmod(F.col("_order"), F.lit(parts_for(sum(counts.values()))))
     ranked = running_total(hashed, ["_length"], part, [F.col("_order")], F.lit(1), "_rank").select("_row", "_length", F.col("_rank").cast("long").alias("_rank"))
     schema = hashed.select("_row", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    rest = [F.col(f"_row.`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return ranked.mapInArrow(place, schema).select(*rest, "sequence_id", "offset")
+    rest = [F.col(f"_row.`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset", "least_sequences")]
+    table = np.zeros(capacity + 1, np.int64)
+    table[list(counts)] = list(counts.values())
+    least = F.lit(least_bins(table, capacity)).cast("long").alias("least_sequences")
+    return ranked.mapInArrow(place, schema).select(*rest, "sequence_id", "offset", least)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -220,6 +242,6 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, effort: Effort = Effort()) -> DataFrame:
     """Every piece of every document with the sequence and offset it is packed at."""
-    return pack(written(token_pieces(documents, tokenizer, end_id, capacity), "pieces"), "length", capacity)
+    return pack(written(token_pieces(documents, tokenizer, end_id, capacity), "pieces"), "length", capacity, effort)

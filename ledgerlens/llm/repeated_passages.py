@@ -22,23 +22,31 @@ from ledgerlens.llm.text_arrays import rolling_hashes, span_hashes, text_bytes,
 PLACE_BITS = 26
 
 
-def window_anchors(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _least_places(hashes: np.ndarray, span: int, place_bits: int) -> np.ndarray:
+    """For every `span` consecutive hashes, the place of the least."""
+    mask = np.uint64((1 << place_bits) - 1)
+    least, reach = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1
+    while reach * 2 <= span:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[: len(least) - (span - reach)], least[span - reach :]) if span > reach else least
+    return (least & mask).astype(np.int64)
+
+
+def window_anchors(words: np.ndarray, first: np.ndarray, width: int, place_bits: int = PLACE_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every window within one row: its row, its first word, and the place and hash of its anchor phrase.
 
-    Equal hashes to PLACE_BITS bits less than 64 are told apart by their place, which is the same in equal windows.
+    Equal hashes to `place_bits` bits less than 64 are told apart by their place, which is the same in equal windows.
     """
     phrase = max(1, width // 3)
     rows, at = window_rows(first, width)
     if not len(at):
         return rows, at, at, np.zeros(0, np.uint64)
-    hashes = rolling_hashes(words, phrase)
-    mask = np.uint64((1 << PLACE_BITS) - 1)
-    least, reach, span = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1, width - phrase + 1
-    while reach * 2 <= span:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    least = np.minimum(least[: len(least) - (span - reach)], least[span - reach :]) if span > reach else least
-    place = (least[at] & mask).astype(np.int64)
+    hashes, span = rolling_hashes(words, phrase), width - phrase + 1
+    # Places are numbered within runs that their bits can hold; runs overlap, so every window lies in one.
+    step = (1 << place_bits) - span
+    places = [begin + _least_places(hashes[begin : begin + step + span - 1], span, place_bits) for begin in range(0, len(hashes) - span + 1, step)]
+    place = np.concatenate(places)[at]
     return rows, at, place, hashes[place]
 
 

@@ -262,3 +262,29 @@ def test_parity_bits_never_exceed_the_difference():
         for b, y in zip(bits, sets, strict=True):
             assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
     assert np.bitwise_count(bits[0] ^ bits[1]).sum() == 2 and not bits[-1].any()
+
+
+def test_anchors_do_not_depend_on_how_places_are_numbered():
+    """Long texts are numbered in runs; 6 bits stand for the many a huge text would need."""
+    rng = np.random.default_rng(3)
+    words = rng.integers(1, 40, 3_000).astype(np.uint64)
+    words[2_000:2_100] = words[500:600]
+    first = np.array([0, 700, 700, 3_000])
+    rows, at, place, anchor = repeated_passages.window_anchors(words, first, 12, place_bits=6)
+    whole = repeated_passages.window_anchors(words, first, 12)
+    assert (rows == whole[0]).all() and (at == whole[1]).all()
+    assert ((place >= at) & (place <= at + 8)).all()
+    where = {a: i for i, a in enumerate(at)}
+    for k in range(88):
+        i, j = where[500 + k], where[2_000 + k]
+        assert place[i] - at[i] == place[j] - at[j] and anchor[i] == anchor[j]
+
+
+def test_packing_reports_what_no_packing_can_beat(spark):
+    lengths = [60, 60, 60, 30, 30, 30, 10, 10]
+    frame = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id long, length long")
+    packed = packing.pack(frame, "length", 100).toPandas()
+    assert packed.sequence_id.nunique() == 3 and set(packed.least_sequences) == {3}
+    hasty = packing.pack(frame, "length", 100, packing.Effort(per_filling=2, per_repack=0, repacked=1)).toPandas()
+    assert hasty.groupby("sequence_id").length.sum().max() <= 100 and len(hasty) == len(lengths)
+    assert packing.least_bins(np.bincount([51, 51, 51], minlength=101), 100) == 3

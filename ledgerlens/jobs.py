@@ -9,6 +9,7 @@ the session's shared checkpoint folder (see ``workspace``).
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -344,7 +345,7 @@ def training_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 
 def latest_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.latest_per_network([kept(spark, data_dir, (network,)) for network in schemas.NETWORKS])
+    return reduce(DataFrame.unionByName, [sampling.newest(kept(spark, data_dir, (network,))) for network in schemas.NETWORKS])
 
 
 def _pca(spark: SparkSession, data_dir: str):

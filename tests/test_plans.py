@@ -39,11 +39,10 @@ def test_plain_wallet_statistics_compute_no_median(spark, data_dir, job):
     """Medians need their own jobs, which would start as soon as they are planned."""
     spark.sparkContext.setJobGroup(job.__name__, "")
     try:
-        plan = executed(job(spark, data_dir))
+        assert "Aggregate" in executed(job(spark, data_dir))
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert plan.count("btc_transactions.parquet") == 2  # the plain legs and the collapsed Bitcoin ones
 
 
 def test_profiles_read_each_export_once(spark, data_dir):

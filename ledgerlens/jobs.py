@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas, workspace
-from ledgerlens.operators import encoding, evaluation, history, lof, networks, pca, sampling, scaling
+from ledgerlens.operators import activity, encoding, evaluation, history, lof, networks, pca, sampling, scaling
 from ledgerlens.operators import features as FX
 from ledgerlens.operators import transfers as T
 from ledgerlens.operators import wallets as W
@@ -215,6 +215,11 @@ def cluster_btc_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.common_owners(raw.read_btc(spark, exports(data_dir).btc))
 
 
+def report_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, money, fees and wallets of each network's day."""
+    return activity.daily_activity(_kept_once(spark, data_dir))
+
+
 def trace_scam_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transfers every wallet reached by scam money lies from the nearest scam wallet."""
     return networks.scam_trail(scan_labelled_csv(spark, data_dir))

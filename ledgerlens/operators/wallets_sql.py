@@ -197,3 +197,18 @@ SELECT transaction_id,
       PARTITION BY network_name, receiver_address ORDER BY block_timestamp, transaction_id))))::BIGINT
       AS receiver_gap_seconds
 FROM kept"""
+
+DAILY_ACTIVITY = f"""{TRANSFERS_CTES}, dated AS (
+  SELECT *, CAST(block_timestamp AS DATE) AS day FROM kept
+), once AS (
+  SELECT DISTINCT ON (network_name, day, transaction_hash) network_name, day, total_transferred_value, fee FROM dated
+), seen AS (
+  SELECT DISTINCT network_name, day, unnest([sender_address, receiver_address]) AS address FROM dated
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY network_name, address ORDER BY day) AS nth FROM seen
+)
+SELECT m.*, w.active_wallets, w.new_wallets
+FROM (SELECT network_name, day, count(*) AS transactions, sum(total_transferred_value) AS moved_value, sum(fee) AS total_fee
+      FROM once GROUP BY network_name, day) m
+JOIN (SELECT network_name, day, count(*) AS active_wallets, count(*) FILTER (nth = 1) AS new_wallets
+      FROM ranked GROUP BY network_name, day) w USING (network_name, day)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,6 +38,8 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for c in out.columns:
+        if len(out) and isinstance(out[c].iloc[0], dt.date) and not isinstance(out[c].iloc[0], dt.datetime):
+            out[c] = pd.to_datetime(out[c])  # the two engines hand over dates as different types
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:

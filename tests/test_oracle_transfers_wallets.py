@@ -28,6 +28,7 @@ CASES = [
     ("wallet_two_sided", WS.WALLET_TWO_SIDED, ["network_name", "address"]),
     ("wallet_profiles", WS.WALLET_PROFILES, ["network_name", "address"]),
     ("labelled_wallet_profiles", WS.LABELLED_WALLET_PROFILES, ["network_name", "address"]),
+    ("report_daily_activity", WS.DAILY_ACTIVITY, ["network_name", "day"]),
     ("transfer_gaps", WS.TRANSFER_GAPS, ["transaction_id"]),
 ]
 

@@ -3,6 +3,8 @@
 Vectors are rotated to their principal directions, which changes no cosine.  Two tiles are compared on the leading
 directions first; what the others can still add is at most the product of the remaining norms, so most pairs stop there.
 Only pairs that can still reach the threshold are computed in full.
+
+A tile travels once to each tile it is compared with.  So tiles are large, and each pair is compared in blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from ledgerlens.llm.tables import written
 from ledgerlens.llm.vector_tiles import sample_matrix, tiles, unpack, usable
 from ledgerlens.operators.networks import connected_components
 
-TILE = 1_024
+TILE = 8_192
+BLOCK = 1_024
 LEADING = (16, 32)
 SLACK = 1e-9
 LINK_SCHEMA = "vec_id long, n_links long, linked_to long"
@@ -50,6 +53,15 @@ def close_pairs(a: np.ndarray, b: np.ndarray, rotated_a: np.ndarray, rotated_b:
     return near
 
 
+def block_pairs(a: np.ndarray, b: np.ndarray, same: bool, reach: float) -> Iterator[tuple[slice, slice]]:
+    """The blocks of two tiles that may hold close vectors, given each one's leading component; within one tile each pair once."""
+    for i in range(0, len(a), BLOCK):
+        for j in range(i if same else 0, len(b), BLOCK):
+            one, other = a[i : i + BLOCK], b[j : j + BLOCK]
+            if one.min() <= other.max() + reach and other.min() <= one.max() + reach:
+                yield slice(i, i + BLOCK), slice(j, j + BLOCK)
+
+
 def least_linked(near: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and column the least id that it reaches through the links of this matrix, its own included."""
     a, b, none = ids_a.copy(), ids_b.copy(), np.iinfo(np.int64).max
@@ -88,16 +100,19 @@ def embedding_links(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
                 r = batch.slice(k, 1).to_pylist()[0]
                 (ids_a, a), (ids_b, b) = unpack(r["ids"], r["data"], dims), unpack(r["ids_b"], r["data_b"], dims)
                 a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (a, b))
-                near = close_pairs(a, b, a @ axes, b @ axes, threshold)
-                same = r["tile"] == r["tile_b"]
-                if same:
-                    np.fill_diagonal(near, False)
-                least_a, least_b = least_linked(near, ids_a, ids_b)
-                ids, counts, least = ids_a, near.sum(1), least_a
-                if not same:
-                    ids, counts, least = np.concatenate([ids_a, ids_b]), np.concatenate([counts, near.sum(0)]), np.concatenate([least_a, least_b])
-                some = counts > 0
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some], pa.int64()), pa.array(least[some])], names=["vec_id", "n_links", "linked_to"])
+                rotated_a, rotated_b, same = a @ axes, b @ axes, r["tile"] == r["tile_b"]
+                for i, j in block_pairs(rotated_a[:, 0], rotated_b[:, 0], same, reach):
+                    near = close_pairs(a[i], b[j], rotated_a[i], rotated_b[j], threshold)
+                    once = same and i == j
+                    if once:
+                        np.fill_diagonal(near, False)
+                    least_a, least_b = least_linked(near, ids_a[i], ids_b[j])
+                    ids, counts, least = ids_a[i], near.sum(1), least_a
+                    if not once:
+                        ids, counts, least = np.concatenate([ids, ids_b[j]]), np.concatenate([counts, near.sum(0)]), np.concatenate([least, least_b])
+                    some = counts > 0
+                    if some.any():
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some], pa.int64()), pa.array(least[some])], names=["vec_id", "n_links", "linked_to"])
 
     spans = packed.select("tile", "low", "high")
     partner = F.explode(F.sequence(F.col("tile"), F.lit(packed.count() - 1))).alias("tile_b")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from ledgerlens.llm.tables import written
 
@@ -31,13 +32,15 @@ def stack(batch: pa.RecordBatch, vector: str, dims: int) -> np.ndarray:
 
 
 def tiles(vectors: DataFrame, key: str, vector: str, dims: int, size: int, lead: np.ndarray | None = None) -> DataFrame:
-    """(tile, n, low, high, ids, data): tiles numbered from 0, each of up to `size` vectors as packed 64-bit values.
+    """(tile, n, low, high, ids, data): tiles numbered from 0, each of up to `size` vectors as packed values.
 
-    Rows must differ in key or vector.
+    Rows must differ in key or vector.  Components of type float are packed in 32 bits, others in 64.
 
     With a unit vector `lead`, vectors are sorted by their normalised component along it, whose range is low to high.
     """
 
+    packed = "<f4" if vectors.schema[vector].dataType.elementType == FloatType() else "<f8"
+
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
@@ -51,7 +54,7 @@ def tiles(vectors: DataFrame, key: str, vector: str, dims: int, size: int, lead:
                         held.append(part)
                         continue
                     order = part["_order"].to_numpy()
-                    data = stack(part, vector, dims).astype("<f8")
+                    data = stack(part, vector, dims).astype(packed)
                     yield pa.RecordBatch.from_arrays([
                         pa.array([part.num_rows], pa.int64()), pa.array([order.min()]), pa.array([order.max()]),
                         pa.array([part[key].to_numpy().astype("<i8").tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary()),
@@ -77,4 +80,6 @@ def tiles(vectors: DataFrame, key: str, vector: str, dims: int, size: int, lead:
 
 
 def unpack(ids: bytes, data: bytes, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, "<i8"), np.frombuffer(data, "<f8").reshape(-1, dims)
+    """The ids, and the vectors in double precision."""
+    width = 8 * len(data) // (len(ids) * dims)
+    return np.frombuffer(ids, "<i8"), np.frombuffer(data, f"<f{width}").reshape(-1, dims).astype(float)

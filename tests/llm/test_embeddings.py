@@ -66,3 +66,13 @@ def test_repeated_rows_count_once(spark, embeddings):
     assert search(twice)[["query_id", "rank", "vec_id"]].to_numpy().tolist() == search(once)[["query_id", "rank", "vec_id"]].to_numpy().tolist()
     links = lambda frame: sorted(tuple(r) for r in embedding_duplicates.embedding_links(frame, 0.9).collect())
     assert links(twice) == links(once)
+
+
+def test_links_within_and_between_blocks(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((900, 12)).repeat(3, 0) + 0.2 * rng.standard_normal((2700, 12))
+    assert len(points) > 2 * embedding_duplicates.BLOCK
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in embedding_duplicates.embedding_links(frame, 0.9).collect()}
+    assert [links[i] for i in range(len(points))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()

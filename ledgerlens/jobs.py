@@ -21,7 +21,7 @@ from ledgerlens.operators import transfers as T
 from ledgerlens.operators import wallets as W
 from ledgerlens.plans import audit, detection, ingest, profiles, workflow
 from ledgerlens.sources import labelled, raw, tables
-from ledgerlens.streaming import feeds, incremental
+from ledgerlens.streaming import alerts, feeds, incremental
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -388,6 +388,12 @@ def lof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return lof.score_lof(spark, features_with_id(spark, data_dir, (schemas.NETWORK_ETHEREUM,)), model)
 
 
+def explain_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each Ethereum transfer that ``lof_predict`` flags, how much every feature sets it apart from its neighbours."""
+    _, model = _labelled_model(spark, data_dir)
+    return lof.explain_outliers(spark, features_with_id(spark, data_dir, (schemas.NETWORK_ETHEREUM,)), model)
+
+
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model = _labelled_model(spark, data_dir)
     return detection.predictions(lof.fit_summary(model), rows)
@@ -475,6 +481,16 @@ def stream_feed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_into_new_table(spark, f"{data_dir.rstrip('/')}/eth_block_polls*.parquet", POLL_SCHEMA, feeds.feed_transfers)
 
 
+def stream_transfer_alerts(spark: SparkSession, data_dir: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
+    """Every transfer of the live feed, compared with what its sender sent according to the historical exports."""
+    database, root = fresh_database(spark, "alerts")
+    table = f"{database}.transfer_alerts"
+    tables.create_table(spark, table, alerts.ALERT_SCHEMA, f"{root}/transfer_alerts", partition_by=None)
+    usual = workspace.stored(alerts.usual_amounts(kept(spark, data_dir, (schemas.NETWORK_ETHEREUM,))), "usual-amounts")
+    compare = lambda polls: alerts.compare_with_usual(feeds.feed_transfers(polls), usual, threshold)
+    return incremental.stream_new_rows(spark, f"{data_dir.rstrip('/')}/eth_block_polls*.parquet", POLL_SCHEMA, compare, table, f"{root}/checkpoint")
+
+
 # ---- stage tables and sinks --------------------------------------------------------------------------------
 
 

@@ -27,17 +27,32 @@ def stream_transfers(
     max_files_per_trigger: int | None = 1000,
     range_column: str | None = None,
 ) -> DataFrame:
-    """Consume every landed file (availableNow) into ``table``; returns the table afterwards.
+    """Consume every landed file (availableNow) into the transfers ``table``; returns the table afterwards.
 
     ``range_column`` may name a time that equal ids are known to share; only that range of the table is then checked.
     """
+    complete = lambda raw: drop_incomplete(to_transfers(raw))
+    return stream_new_rows(spark, source_glob, raw_schema, complete, table, checkpoint, max_files_per_trigger, range_column)
+
+
+def stream_new_rows(
+    spark: SparkSession,
+    source_glob: str,
+    raw_schema: T.StructType,
+    to_rows: Callable[[DataFrame], DataFrame],
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1000,
+    range_column: str | None = None,
+) -> DataFrame:
+    """Consume every landed file into ``table``, inserting of each batch's rows those whose transaction_id is new."""
     reader = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_glob)
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.insert_new(batch.sparkSession, table, drop_incomplete(to_transfers(batch)), range_column=range_column, small=True)
+        tables.insert_new(batch.sparkSession, table, to_rows(batch), range_column=range_column, small=True)
 
     query = (
         raw.writeStream.foreachBatch(insert_batch)

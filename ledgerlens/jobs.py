@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas, workspace
-from ledgerlens.operators import activity, encoding, evaluation, history, lof, networks, pca, sampling, scaling
+from ledgerlens.operators import activity, encoding, evaluation, history, lof, networks, pca, sampling, scaling, scam_model
 from ledgerlens.operators import features as FX
 from ledgerlens.operators import transfers as T
 from ledgerlens.operators import wallets as W
@@ -225,6 +225,13 @@ def trace_scam_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.scam_trail(scan_labelled_csv(spark, data_dir))
 
 
+def classify_scam_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scam probability for every labelled and every Ethereum wallet; the fitted model is saved in the shared folder."""
+    eth = W.wallet_profiles(_kept_once(spark, data_dir, (schemas.NETWORK_ETHEREUM,)))
+    labels = scam_model.scam_labels(scan_labelled_csv(spark, data_dir))
+    return scam_model.classify_wallets(labelled_wallet_profiles(spark, data_dir), labels, eth, workspace.fresh_folder(spark, "scam-model"))
+
+
 def labelled_wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.fresh_folder(spark, "labelled-profiles")
     transfers = workspace.stored(complete_labelled(spark, data_dir), "labelled-transfers")

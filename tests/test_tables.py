@@ -38,6 +38,18 @@ def test_compaction_never_adds_files(spark, tmp_path):
     assert files_per_partition(spark, table) == dict.fromkeys(before, 1) and ids() == expected
 
 
+def test_compaction_bounds_the_rows_of_a_writer(spark, tmp_path):
+    """Rows that compress to almost nothing must not all go through one task."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS compaction_test")
+    table = "compaction_test.numbers"
+    tables.create_table(spark, table, spark.range(1).selectExpr("id", "'x' AS network_name").schema, str(tmp_path / "numbers"))
+    spark.range(0, 8000, 1, 12).selectExpr("id", "if(id % 4 = 0, 'bitcoin', 'ethereum') AS network_name").write.insertInto(table)
+    tables.compact(spark, table, file_rows=1000)
+    sizes = [r["count"] for r in spark.table(table).groupBy("_metadata.file_path").count().collect()]
+    assert files_per_partition(spark, table) == {"bitcoin": 2, "ethereum": 6}
+    assert sum(sizes) == 8000 and max(sizes) < 1200
+
+
 def test_export_of_an_empty_range_is_empty(spark, data_dir, tmp_path):
     result = ingest.export_transfer_sets(spark, jobs.exports(data_dir), str(tmp_path / "sets"), "1999-01-01", "1999-01-02")
     assert result.count() == 0 and result.columns == schemas.TRANSFER_COLUMNS
